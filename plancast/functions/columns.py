@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Alpha channel of every store marker on the map.
 MARKER_ALPHA = 140
@@ -126,7 +127,7 @@ def _canonicaliser():
 
         return values.map(one, na_action="ignore")
 
-    return F.pandas_udf(canonical, "string")
+    return F.pandas_udf(canonical, T.StringType())
 
 
 _canonical_region_udf = _canonicaliser()

@@ -74,8 +74,10 @@ def monthly_observations(
     value_col: str = "revenue",
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Compress observations to one row per series and calendar month: count,
-    sum and sum of squares.  Rows with a NULL series, time or value are dropped."""
+    """Compress observations to one row per series and calendar month: count
+    ``n``, sum ``sy`` and the sum of squared deviations from the month's mean
+    ``m2`` (a numerically stable aggregate).  Rows with a NULL series, time
+    or value are dropped."""
     y = F.col(value_col).cast("double")
     return (
         df.where(F.col(series_col).isNotNull() & F.col(time_col).isNotNull() & y.isNotNull())
@@ -84,7 +86,7 @@ def monthly_observations(
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("y").alias("sy"),
-            F.sum(F.col("y") * F.col("y")).alias("syy"),
+            (F.var_pop("y") * F.count(F.lit(1))).alias("m2"),
         )
     )
 
@@ -94,14 +96,35 @@ def _season_array(expr_by_season) -> Column:
 
 
 def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Fit one model per (keys, series) from ``monthly_observations`` rows."""
+    """Fit one model per (keys, series) from ``monthly_observations`` rows.
+
+    Each series is first centred on its own mean month and mean value (a
+    window over its monthly rows, at most one row per calendar month), so the
+    sums of squares below are of deviations and do not cancel.
+    """
+    per_series = Window.partitionBy(*keys, "series")
+    weight = F.sum("n").over(per_series)
+    centred_rows = (
+        monthly.withColumn("ref_t", F.sum(F.col("n") * F.col("t")).over(per_series) / weight)
+        .withColumn("ref_y", F.sum("sy").over(per_series) / weight)
+        .select(
+            *keys, "series", "t", "n", "ref_t", "ref_y",
+            (F.col("t") - F.col("ref_t")).alias("u"),
+            (F.col("sy") / F.col("n") - F.col("ref_y")).alias("v"),
+            "m2",
+        )
+    )
     season = F.pmod(F.col("t"), F.lit(SEASONS))
-    n, t, sy, syy = F.col("n").cast("double"), F.col("t").cast("double"), F.col("sy"), F.col("syy")
+    n, t = F.col("n").cast("double"), F.col("u")
+    sy = n * F.col("v")
+    syy = F.col("m2") + n * F.col("v") * F.col("v")
 
     def in_season(s: int, value: Column) -> Column:
         return F.sum(F.when(season == s, value).otherwise(F.lit(0.0)))
 
-    sums = monthly.groupBy(*keys, "series").agg(
+    sums = centred_rows.groupBy(*keys, "series").agg(
+        F.max("ref_t").alias("ref_t"),
+        F.max("ref_y").alias("ref_y"),
         F.sum("n").alias("observations"),
         F.count(F.lit(1)).alias("months"),
         F.min("t").alias("first_t"),
@@ -166,8 +189,12 @@ def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             seasonal, F.col(arr)
         ).otherwise(F.array_repeat(F.col(overall), SEASONS))
 
-    level_t = F.zip_with(per_season("st_s", "st_all"), per_season("n_s", "n_all"), lambda a, k: a / k)
-    level_y = F.zip_with(per_season("sy_s", "sy_all"), per_season("n_s", "n_all"), lambda a, k: a / k)
+    level_t = F.zip_with(
+        per_season("st_s", "st_all"), per_season("n_s", "n_all"), lambda a, k: a / k + F.col("ref_t")
+    )
+    level_y = F.zip_with(
+        per_season("sy_s", "sy_all"), per_season("n_s", "n_all"), lambda a, k: a / k + F.col("ref_y")
+    )
 
     return staged.select(
         *keys,
