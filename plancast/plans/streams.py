@@ -21,7 +21,7 @@ STORE_COLUMNS = ["file_path", "line_no", "landed_at", *landing.STORES.columns]
 def _ingest(spark: SparkSession, folder: str, kind: landing.FileKind, base: str | None, revenue: bool) -> FileIngest:
     base = base or fresh_folder(spark, f"{kind.name}-stream")
     sink = FileIngest(spark, kind, base, monthly_revenue=revenue)
-    stream = source_stream(spark, folder, "landing_lines").where(
+    stream = source_stream(spark, folder, "landing_lines", "landing_lines.parquet").where(
         landing.file_kind("file_path") == kind.name
     )
     run_ingest(spark, stream, sink, f"{base}/checkpoint")
@@ -52,5 +52,7 @@ def target_edit_replay(spark: SparkSession, folder: str, base: str | None = None
         seeded.replace_all(tg.seed_rows(tables.monthly_sales(spark, folder)))
         current.replace_all(seeded.read())
     sink = EditReplay(spark, seeded, current, base)
-    run_replay(spark, source_stream(spark, folder, "target_edits"), sink, f"{base}/checkpoint")
+    run_replay(
+        spark, source_stream(spark, folder, "target_edits", "target_edits.parquet"), sink, f"{base}/checkpoint"
+    )
     return current.read()

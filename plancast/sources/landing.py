@@ -129,7 +129,7 @@ def _values_ok(kind: Column, fields: Column) -> Column:
     for k in KINDS.values():
         checks = F.lit(True)
         for i, t in enumerate(k.types):
-            checks = checks & _value_ok(F.element_at(fields, i + 1), t)
+            checks = checks & _value_ok(F.try_element_at(fields, F.lit(i + 1)), t)
         test = F.when(kind == k.name, checks).otherwise(test)
     return test
 
@@ -194,13 +194,15 @@ def typed_columns(kind: FileKind, fields: Column) -> list[Column]:
     """The kind's typed columns from a line's fields; an empty field is NULL."""
     out = []
     for i, (name, t) in enumerate(zip(kind.columns, kind.types)):
-        v = F.element_at(fields, i + 1)
+        v = F.try_element_at(fields, F.lit(i + 1))
+        # try_ forms: a filter on these columns may be evaluated before the
+        # line's status check, and must not fail on text that check rejects.
         if t == "date":
-            typed = F.to_date(v, "yyyy-MM-dd")
+            typed = F.try_to_date(v, "yyyy-MM-dd")
         elif t == "string":
             typed = v
         else:
-            typed = v.cast(t)
+            typed = v.try_cast(t)
         out.append(F.when(v == "", F.lit(None).cast(t)).otherwise(typed).alias(name))
     return out
 

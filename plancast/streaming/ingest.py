@@ -18,18 +18,19 @@ from pyspark.sql import types as T
 from plancast.sources import landing, tables
 
 
-def source_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files in ``folder`` (``<name>*.parquet``) read as a
-    stream, oldest file first."""
+def source_stream(
+    spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_batch: int = 1
+) -> DataFrame:
+    """Table ``name`` read as a stream from the Parquet files added to
+    ``folder`` (only those whose file name matches ``pattern``, when given),
+    oldest file first."""
     schema = T.StructType(
         [T.StructField(c, T._parse_datatype_string(t)) for c, t in tables.SCHEMAS[name]]
     )
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if pattern is not None:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
 
 
 def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
