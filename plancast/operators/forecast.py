@@ -91,126 +91,115 @@ def monthly_observations(
     )
 
 
-def _season_array(expr_by_season) -> Column:
-    return F.array(*[expr_by_season(s) for s in range(SEASONS)])
-
-
 def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Fit one model per (keys, series) from ``monthly_observations`` rows.
 
     Each series is first centred on its own mean month and mean value (a
     window over its monthly rows, at most one row per calendar month), so the
-    sums of squares below are of deviations and do not cancel.
+    sums of squares below are of deviations and do not cancel.  Sums are then
+    taken per (series, season) and gathered into one sorted array of at most
+    twelve seasons per series.
     """
-    per_series = Window.partitionBy(*keys, "series")
+    group = [*keys, "series"]
+    per_series = Window.partitionBy(*group)
     weight = F.sum("n").over(per_series)
-    centred_rows = (
+    n = F.col("n").cast("double")
+    centred = (
         monthly.withColumn("ref_t", F.sum(F.col("n") * F.col("t")).over(per_series) / weight)
         .withColumn("ref_y", F.sum("sy").over(per_series) / weight)
-        .select(
-            *keys, "series", "t", "n", "ref_t", "ref_y",
-            (F.col("t") - F.col("ref_t")).alias("u"),
-            (F.col("sy") / F.col("n") - F.col("ref_y")).alias("v"),
-            "m2",
-        )
+        .withColumn("u", F.col("t") - F.col("ref_t"))
+        .withColumn("v", F.col("sy") / F.col("n") - F.col("ref_y"))
     )
-    season = F.pmod(F.col("t"), F.lit(SEASONS))
-    n, t = F.col("n").cast("double"), F.col("u")
-    sy = n * F.col("v")
-    syy = F.col("m2") + n * F.col("v") * F.col("v")
-
-    def in_season(s: int, value: Column) -> Column:
-        return F.sum(F.when(season == s, value).otherwise(F.lit(0.0)))
-
-    sums = centred_rows.groupBy(*keys, "series").agg(
+    seasons = centred.groupBy(*group, F.pmod(F.col("t"), F.lit(SEASONS)).alias("season")).agg(
         F.max("ref_t").alias("ref_t"),
         F.max("ref_y").alias("ref_y"),
-        F.sum("n").alias("observations"),
+        F.sum(n).alias("n"),
+        F.sum(n * F.col("u")).alias("st"),
+        F.sum(n * F.col("v")).alias("sy"),
+        F.sum(n * F.col("u") * F.col("u")).alias("stt"),
+        F.sum(n * F.col("u") * F.col("v")).alias("sty"),
+        F.sum(F.col("m2") + n * F.col("v") * F.col("v")).alias("syy"),
         F.count(F.lit(1)).alias("months"),
         F.min("t").alias("first_t"),
         F.max("t").alias("last_t"),
-        F.sum(n).alias("n_all"),
-        F.sum(n * t).alias("st_all"),
-        F.sum(sy).alias("sy_all"),
-        F.sum(n * t * t).alias("stt_all"),
-        F.sum(t * sy).alias("sty_all"),
-        F.sum(syy).alias("syy_all"),
-        _season_array(lambda s: in_season(s, n)).alias("n_s"),
-        _season_array(lambda s: in_season(s, n * t)).alias("st_s"),
-        _season_array(lambda s: in_season(s, sy)).alias("sy_s"),
-        _season_array(lambda s: in_season(s, n * t * t)).alias("stt_s"),
-        _season_array(lambda s: in_season(s, t * sy)).alias("sty_s"),
-        _season_array(lambda s: in_season(s, syy)).alias("syy_s"),
-        _season_array(lambda s: F.count_if(season == s)).alias("months_s"),
+    )
+    stats = ["n", "st", "sy", "stt", "sty", "syy"]
+    series = seasons.groupBy(*group).agg(
+        F.max("ref_t").alias("ref_t"),
+        F.max("ref_y").alias("ref_y"),
+        F.sum("months").alias("months"),
+        F.min("first_t").alias("first_t"),
+        F.max("last_t").alias("last_t"),
+        *[F.sum(c).alias(f"{c}_all") for c in stats],
+        F.count_if(F.col("months") >= 2).alias("full_seasons"),
+        F.array_sort(F.collect_list(F.struct("season", *stats))).alias("by_season"),
     )
 
-    # Centred sums per season: Sxx = Σt² - (Σt)²/n, and so on.
-    def centred(raw: str, a: str, b: str) -> Column:
-        def at(name: str, i: Column) -> Column:
-            return F.element_at(F.col(name), i)
+    def centred_sum(raw: str, a: str, b: str, x) -> Column:
+        return x[raw] - x[a] * x[b] / x["n"]
 
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(SEASONS)),
-            lambda i: F.when(
-                at("n_s", i) > 0, at(raw, i) - at(a, i) * at(b, i) / at("n_s", i)
-            ).otherwise(F.lit(0.0)),
+    seasonal = F.col("full_seasons") == SEASONS
+    trend = ~seasonal & (F.col("months") >= 3)
+    fitted = (
+        series.withColumn("seasonal", seasonal)
+        .withColumn("kind", F.when(seasonal, "seasonal").when(trend, "trend").otherwise("mean"))
+        .withColumn(
+            "sxx",
+            F.when(
+                seasonal,
+                F.aggregate(F.col("by_season"), F.lit(0.0), lambda acc, x: acc + centred_sum("stt", "st", "st", x)),
+            ).otherwise(F.col("stt_all") - F.col("st_all") * F.col("st_all") / F.col("n_all")),
         )
-
-    def total(arr: str) -> Column:
-        return F.aggregate(F.col(arr), F.lit(0.0), lambda acc, v: acc + v)
-
-    staged = (
-        sums.withColumn("sxx_s", centred("stt_s", "st_s", "st_s"))
-        .withColumn("sxy_s", centred("sty_s", "st_s", "sy_s"))
-        .withColumn("syy_c", centred("syy_s", "sy_s", "sy_s"))
         .withColumn(
-            "seasonal",
-            F.aggregate(F.col("months_s"), F.lit(True), lambda acc, m: acc & (m >= 2)),
+            "sxy",
+            F.when(
+                seasonal,
+                F.aggregate(F.col("by_season"), F.lit(0.0), lambda acc, x: acc + centred_sum("sty", "st", "sy", x)),
+            ).otherwise(F.col("sty_all") - F.col("st_all") * F.col("sy_all") / F.col("n_all")),
+        )
+        .withColumn(
+            "syy",
+            F.when(
+                seasonal,
+                F.aggregate(F.col("by_season"), F.lit(0.0), lambda acc, x: acc + centred_sum("syy", "sy", "sy", x)),
+            ).otherwise(F.col("syy_all") - F.col("sy_all") * F.col("sy_all") / F.col("n_all")),
+        )
+        .withColumn("slope", F.when(F.col("kind") != "mean", F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)))
+        .withColumn("dof", F.col("n_all") - F.when(seasonal, float(SEASONS)).otherwise(1.0) - 1.0)
+        .withColumn(
+            "variance",
+            F.when(
+                (F.col("kind") != "mean") & (F.col("dof") > 0),
+                F.greatest(F.lit(0.0), F.col("syy") - F.col("slope") * F.col("sxy")) / F.col("dof"),
+            ),
+        )
+        .withColumn(
+            "levels",
+            F.when(seasonal, F.col("by_season")).otherwise(
+                F.array_repeat(
+                    F.struct(
+                        F.lit(0).cast("int").alias("season"),
+                        *[F.col(f"{c}_all").alias(c) for c in stats],
+                    ),
+                    SEASONS,
+                )
+            ),
         )
-        .withColumn("sxx_all", F.col("stt_all") - F.col("st_all") * F.col("st_all") / F.col("n_all"))
-        .withColumn("sxy_all", F.col("sty_all") - F.col("st_all") * F.col("sy_all") / F.col("n_all"))
-        .withColumn("syy_all", F.col("syy_all") - F.col("sy_all") * F.col("sy_all") / F.col("n_all"))
-    )
-
-    seasonal = F.col("seasonal")
-    trend = ~seasonal & (F.col("months") >= 3)
-    sxx = F.when(seasonal, total("sxx_s")).otherwise(F.col("sxx_all"))
-    sxy = F.when(seasonal, total("sxy_s")).otherwise(F.col("sxy_all"))
-    syy = F.when(seasonal, total("syy_c")).otherwise(F.col("syy_all"))
-    n_levels = F.when(seasonal, F.lit(float(SEASONS))).otherwise(F.lit(1.0))
-    slope = F.when(seasonal | trend, sxy / sxx).otherwise(F.lit(0.0))
-    dof = F.col("n_all") - n_levels - 1
-    variance = F.when(
-        (seasonal | trend) & (dof > 0), F.greatest(F.lit(0.0), syy - slope * sxy) / dof
-    )
-
-    def per_season(arr: str, overall: str) -> Column:
-        return F.when(
-            seasonal, F.col(arr)
-        ).otherwise(F.array_repeat(F.col(overall), SEASONS))
-
-    level_t = F.zip_with(
-        per_season("st_s", "st_all"), per_season("n_s", "n_all"), lambda a, k: a / k + F.col("ref_t")
-    )
-    level_y = F.zip_with(
-        per_season("sy_s", "sy_all"), per_season("n_s", "n_all"), lambda a, k: a / k + F.col("ref_y")
     )
-
-    return staged.select(
-        *keys,
-        "series",
-        F.col("observations").cast("bigint").alias("observations"),
+    return fitted.select(
+        *group,
+        F.col("n_all").cast("bigint").alias("observations"),
         F.col("months").cast("bigint").alias("months"),
         month_of_number(F.col("first_t")).alias("first_month"),
         month_of_number(F.col("last_t")).alias("last_month"),
-        F.when(seasonal, F.lit("seasonal")).when(trend, F.lit("trend")).otherwise(F.lit("mean")).alias("kind"),
-        F.col("last_t"),
-        slope.alias("slope"),
-        variance.alias("variance"),
-        F.when(seasonal | trend, sxx).alias("sxx"),
-        per_season("n_s", "n_all").alias("season_n"),
-        level_t.alias("season_t"),
-        level_y.alias("season_y"),
+        "kind",
+        "last_t",
+        "slope",
+        "variance",
+        F.when(F.col("kind") != "mean", F.col("sxx")).alias("sxx"),
+        F.transform("levels", lambda x: x["n"]).alias("season_n"),
+        F.transform("levels", lambda x: x["st"] / x["n"] + F.col("ref_t")).alias("season_t"),
+        F.transform("levels", lambda x: x["sy"] / x["n"] + F.col("ref_y")).alias("season_y"),
     )
 
 

@@ -169,16 +169,22 @@ def line_status(lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(status: DataFrame) -> DataFrame:
-    """One row per file: kind, arrival, line counts and whether it loads, with
-    the reason when it does not."""
+    """One row per file: kind, arrival, line counts, whether it loads (with
+    the reason when it does not), and the month range of its ok sales lines.
+    One aggregation pass; it combines partially, so a very large file is
+    counted by many tasks."""
     s = F.col("status")
-    per_file = status.groupBy("file_path").agg(
-        F.min("kind").alias("kind"),
+    ok_month = F.when(
+        (s == "ok") & (F.col("kind") == SALES.name), typed_columns(SALES, F.col("fields"))[0]
+    )
+    per_file = status.groupBy("file_path", "kind").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(s.isin(*DATA_STATUSES)).alias("data_lines"),
         F.count_if(s.isin(*BAD_STATUSES)).alias("bad_lines"),
         F.max(F.when(s == "header_ok", 1).otherwise(0)).alias("has_ok_header"),
+        F.min(ok_month).alias("first_month"),
+        F.max(ok_month).alias("last_month"),
     )
     header_fine = F.col("has_ok_header") == 1
     return per_file.select(
@@ -187,6 +193,7 @@ def file_verdicts(status: DataFrame) -> DataFrame:
         F.when(~header_fine, F.lit("bad_header"))
         .when(F.col("bad_lines") > 0, F.lit("bad_lines"))
         .alias("reason"),
+        "first_month", "last_month",
     )
 
 
@@ -251,16 +258,9 @@ def scan_fields(lines: DataFrame) -> DataFrame:
 def manifest(lines: DataFrame) -> DataFrame:
     """One row per landed file: kind, arrival, line counts, whether it loads,
     and for an accepted sales file the first and last month of its ok lines."""
-    status = line_status(lines)
-    verdicts = file_verdicts(status)
-    months = (
-        status.where((F.col("status") == "ok") & (F.col("kind") == SALES.name))
-        .select("file_path", typed_columns(SALES, F.col("fields"))[0])
-        .groupBy("file_path")
-        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
-    )
+    verdicts = file_verdicts(line_status(lines))
     accepted_sales = F.col("accepted") & (F.col("kind") == SALES.name)
-    return verdicts.join(months, "file_path", "left").select(
+    return verdicts.select(
         "file_path", "kind", "landed_at",
         F.col("lines").cast("bigint"), F.col("data_lines").cast("bigint"), F.col("bad_lines").cast("bigint"),
         "accepted",
