@@ -35,12 +35,21 @@ def csv_infer_schema(
     return landing.schema_rows(lines(spark, folder), landing.KINDS[kind], None if files is None else list(files))
 
 
+def kind_schema(kind: landing.FileKind) -> T.StructType:
+    """The declared columns and types of one kind of file."""
+    return T.StructType(
+        [T.StructField(c, T._parse_datatype_string(t)) for c, t in zip(kind.columns, kind.types)]
+    )
+
+
 def inferred_schema(spark: SparkSession, folder: str, kind: str, files: Sequence[str] | None = None) -> T.StructType:
     """The inferred schema as a StructType (at most one field per column of
-    the kind, so the collect is bounded)."""
+    the kind, so the collect is bounded).  When no listed file has a matching
+    header there is nothing to infer from, and the kind's declared schema is
+    used."""
     rows = csv_infer_schema(spark, folder, kind, files).collect()
     if not rows:
-        raise ValueError(f"no landed {kind} file has a matching header")
+        return kind_schema(landing.KINDS[kind])
     return T.StructType([T.StructField(r["name"], T._parse_datatype_string(r["type"])) for r in rows])
 
 
@@ -59,7 +68,7 @@ def _load(spark: SparkSession, folder: str, kind: landing.FileKind, name: str) -
     result = landing.load_files(lines(spark, folder), kind)
     schema = T.StructType(
         [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType())]
-        + list(inferred_schema(spark, folder, kind.name).fields)
+        + list(kind_schema(kind).fields)
     )
     warehouse.create_table(spark, name, schema)
     warehouse.append_table(spark, name, result.rows.drop("landed_at"))
