@@ -1,79 +1,99 @@
-"""The editable targets table: Parquet, one partition per region.
-
-Partition directories are named by the SHA-256 of the region name
-(``region_key``), not by the name itself: region names may be longer than a
-file name may be, and hold '/', quotes or letters whose byte form a file
-system may change.  The region is also stored in the files, exactly as
-written, and every read compares on it.
-
-Writes never overwrite what the same plan reads: a region's new rows are
-first written to a staging folder, then copied over the region's partition.
-The table has one writer at a time; neither replace is atomic.
+"""The editable targets table: Parquet, partitioned by region bucket.
+
+Rows are partitioned by a bucket of the region name, ``region_bucket`` = the
+first 32 bits of the name's SHA-256 modulo the bucket count (64 by default;
+every reader and writer of one table must use the same count).  A fixed
+number of partitions keeps the file count independent of the number of
+regions, and region names never become paths (they may be longer than a file
+name allows, or hold '/', quotes and non-ASCII letters).  The region is stored
+in the files exactly as written, and every read compares on it.
+
+A save replaces one region's rows by overwriting the one partition that holds
+the region: the new rows of the region and the unchanged rows of the other
+regions in that bucket are first written to a staging folder (never
+overwrite what the same plan reads), then copied over the partition.  The
+table has one writer at a time; neither replace is atomic.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plancast.session import fresh_folder
 
-SCHEMA = T.StructType(
+COLUMNS = ["region", "month", "target_revenue"]
+ROW_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType()),
         T.StructField("month", T.DateType()),
         T.StructField("target_revenue", T.DecimalType(18, 2)),
-        T.StructField("region_key", T.StringType()),
     ]
 )
-COLUMNS = ["region", "month", "target_revenue"]
+DEFAULT_BUCKETS = 64
 
 
-def region_key(region) -> F.Column:
-    return F.sha2(F.col(region) if isinstance(region, str) else region, 256)
+def region_bucket(region: Column, buckets: int) -> Column:
+    """Bucket of a region name as a Spark expression."""
+    head = F.conv(F.substring(F.sha2(region, 256), 1, 8), 16, 10).cast("bigint")
+    return F.pmod(head, F.lit(buckets)).cast("int")
+
+
+def region_bucket_of(region: str, buckets: int) -> int:
+    """The same bucket, computed on the driver for one name."""
+    return int(hashlib.sha256(region.encode("utf-8")).hexdigest()[:8], 16) % buckets
 
 
 class TargetsTable:
     """A targets table stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+        self.schema = T.StructType(ROW_SCHEMA.fields + [T.StructField("region_bucket", T.IntegerType())])
 
     def read(self, region: str | None = None) -> DataFrame:
-        """All rows, or one region's; the region filter prunes partitions."""
-        df = self.spark.read.schema(SCHEMA).option("basePath", self.path).parquet(self.path)
+        """All rows, or one region's; the region filter prunes to its bucket."""
+        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
         if region is not None:
-            df = df.where(
-                (F.col("region_key") == F.sha2(F.lit(region), 256)) & (F.col("region") == F.lit(region))
-            )
+            bucket = region_bucket_of(region, self.buckets)
+            df = df.where((F.col("region_bucket") == F.lit(bucket)) & (F.col("region") == F.lit(region)))
         return df.select(*COLUMNS)
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, edits included, with ``rows``."""
-        staged = self._stage(rows)
+        staged = self._stage(rows.select(*COLUMNS))
         (
-            staged.withColumn("region_key", region_key("region"))
-            .repartition("region_key")
+            staged.withColumn("region_bucket", region_bucket(F.col("region"), self.buckets))
+            .repartition("region_bucket")
             .write.mode("overwrite")
-            .partitionBy("region_key")
+            .partitionBy("region_bucket")
             .parquet(self.path)
         )
         return self.read()
 
     def replace_region(self, region: str, rows: DataFrame) -> DataFrame:
-        """Replace one region's rows with ``rows`` (which must all be of that
-        region); other regions' files are not touched.  An empty ``rows``
-        clears the region."""
-        staged = self._stage(rows.where(F.col("region") == F.lit(region)))
-        key = hashlib.sha256(region.encode("utf-8")).hexdigest()
-        staged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/region_key={key}")
+        """Replace one region's rows with ``rows`` (rows of other regions are
+        ignored); other regions keep their rows.  An empty ``rows`` clears
+        the region."""
+        bucket = region_bucket_of(region, self.buckets)
+        neighbours = (
+            self.spark.read.schema(self.schema)
+            .option("basePath", self.path)
+            .parquet(self.path)
+            .where((F.col("region_bucket") == F.lit(bucket)) & ~F.col("region").eqNullSafe(F.lit(region)))
+            .select(*COLUMNS)
+        )
+        mine = rows.where(F.col("region") == F.lit(region)).select(*COLUMNS)
+        staged = self._stage(neighbours.unionByName(mine))
+        staged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/region_bucket={bucket}")
         return self.read()
 
     def _stage(self, rows: DataFrame) -> DataFrame:
         folder = fresh_folder(self.spark, "targets-stage")
-        rows.select(*COLUMNS).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(T.StructType(SCHEMA.fields[:3])).parquet(folder)
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(ROW_SCHEMA).parquet(folder)
