@@ -168,3 +168,27 @@ def test_csv_files_round_trip_and_strictness(spark, hand_sales, tmp_path):
     swapped.write_text("Region,Month,Target_Revenue,Gross_Sale,Sales_Cost\nX,2030-01-01,1,1,1\n")
     with pytest.raises(ValueError):
         csv_files.infer_schema(spark, [str(swapped)], landing.SALES)
+
+
+def test_splitter_round_trips_csv_written_by_python(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(11)
+    alphabet = ['a', 'Z', ' ', ',', '"', "'", '/', '.', 'é', 'Ł', '0', '-', '\t']
+    records = []
+    for _ in range(400):
+        width = rng.randint(1, 7)
+        records.append(["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(width)])
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(rec)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", landing.split_fields(F.col("line")).alias("f")).collect()}
+    for i, rec in enumerate(records):
+        if lines[i] == "":
+            continue
+        assert got[i] == rec, lines[i]
