@@ -103,22 +103,25 @@ def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     group = [*keys, "series"]
     per_series = Window.partitionBy(*group)
     weight = F.sum("n").over(per_series)
-    n = F.col("n").cast("double")
-    centred = (
-        monthly.withColumn("ref_t", F.sum(F.col("n") * F.col("t")).over(per_series) / weight)
-        .withColumn("ref_y", F.sum("sy").over(per_series) / weight)
-        .withColumn("u", F.col("t") - F.col("ref_t"))
-        .withColumn("v", F.col("sy") / F.col("n") - F.col("ref_y"))
+    ref_t = F.sum(F.col("n") * F.col("t")).over(per_series) / weight
+    ref_y = F.sum("sy").over(per_series) / weight
+    centred = monthly.select(
+        *group, "t", "n", "m2",
+        ref_t.alias("ref_t"),
+        ref_y.alias("ref_y"),
+        (F.col("t") - ref_t).alias("u"),
+        (F.col("sy") / F.col("n") - ref_y).alias("v"),
     )
+    n, u, v = F.col("n").cast("double"), F.col("u"), F.col("v")
     seasons = centred.groupBy(*group, F.pmod(F.col("t"), F.lit(SEASONS)).alias("season")).agg(
         F.max("ref_t").alias("ref_t"),
         F.max("ref_y").alias("ref_y"),
         F.sum(n).alias("n"),
-        F.sum(n * F.col("u")).alias("st"),
-        F.sum(n * F.col("v")).alias("sy"),
-        F.sum(n * F.col("u") * F.col("u")).alias("stt"),
-        F.sum(n * F.col("u") * F.col("v")).alias("sty"),
-        F.sum(F.col("m2") + n * F.col("v") * F.col("v")).alias("syy"),
+        F.sum(n * u).alias("st"),
+        F.sum(n * v).alias("sy"),
+        F.sum(n * u * u).alias("stt"),
+        F.sum(n * u * v).alias("sty"),
+        F.sum(F.col("m2") + n * v * v).alias("syy"),
         F.count(F.lit(1)).alias("months"),
         F.min("t").alias("first_t"),
         F.max("t").alias("last_t"),
@@ -135,58 +138,37 @@ def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("season", *stats))).alias("by_season"),
     )
 
-    def centred_sum(raw: str, a: str, b: str, x) -> Column:
-        return x[raw] - x[a] * x[b] / x["n"]
-
     seasonal = F.col("full_seasons") == SEASONS
-    trend = ~seasonal & (F.col("months") >= 3)
-    fitted = (
-        series.withColumn("seasonal", seasonal)
-        .withColumn("kind", F.when(seasonal, "seasonal").when(trend, "trend").otherwise("mean"))
-        .withColumn(
-            "sxx",
-            F.when(
-                seasonal,
-                F.aggregate(F.col("by_season"), F.lit(0.0), lambda acc, x: acc + centred_sum("stt", "st", "st", x)),
-            ).otherwise(F.col("stt_all") - F.col("st_all") * F.col("st_all") / F.col("n_all")),
-        )
-        .withColumn(
-            "sxy",
-            F.when(
-                seasonal,
-                F.aggregate(F.col("by_season"), F.lit(0.0), lambda acc, x: acc + centred_sum("sty", "st", "sy", x)),
-            ).otherwise(F.col("sty_all") - F.col("st_all") * F.col("sy_all") / F.col("n_all")),
-        )
-        .withColumn(
-            "syy",
-            F.when(
-                seasonal,
-                F.aggregate(F.col("by_season"), F.lit(0.0), lambda acc, x: acc + centred_sum("syy", "sy", "sy", x)),
-            ).otherwise(F.col("syy_all") - F.col("sy_all") * F.col("sy_all") / F.col("n_all")),
-        )
-        .withColumn("slope", F.when(F.col("kind") != "mean", F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)))
-        .withColumn("dof", F.col("n_all") - F.when(seasonal, float(SEASONS)).otherwise(1.0) - 1.0)
-        .withColumn(
-            "variance",
-            F.when(
-                (F.col("kind") != "mean") & (F.col("dof") > 0),
-                F.greatest(F.lit(0.0), F.col("syy") - F.col("slope") * F.col("sxy")) / F.col("dof"),
-            ),
-        )
-        .withColumn(
-            "levels",
-            F.when(seasonal, F.col("by_season")).otherwise(
-                F.array_repeat(
-                    F.struct(
-                        F.lit(0).cast("int").alias("season"),
-                        *[F.col(f"{c}_all").alias(c) for c in stats],
-                    ),
-                    SEASONS,
-                )
-            ),
+
+    def centred_sum(raw: str, a: str, b: str) -> Column:
+        # Seasonal: sum of the per-season centred sums; otherwise one level.
+        per_season = F.aggregate(
+            F.col("by_season"), F.lit(0.0), lambda acc, x: acc + x[raw] - x[a] * x[b] / x["n"]
         )
+        overall = F.col(f"{raw}_all") - F.col(f"{a}_all") * F.col(f"{b}_all") / F.col("n_all")
+        return F.when(seasonal, per_season).otherwise(overall)
+
+    one_level = F.array_repeat(
+        F.struct(F.lit(0).cast("int").alias("season"), *[F.col(f"{c}_all").alias(c) for c in stats]),
+        SEASONS,
+    )
+    sums = series.select(
+        *group, "ref_t", "ref_y", "months", "first_t", "last_t", "n_all",
+        F.when(seasonal, "seasonal").when(F.col("months") >= 3, "trend").otherwise("mean").alias("kind"),
+        (F.col("n_all") - F.when(seasonal, float(SEASONS)).otherwise(1.0) - 1.0).alias("dof"),
+        centred_sum("stt", "st", "st").alias("sxx"),
+        centred_sum("sty", "st", "sy").alias("sxy"),
+        centred_sum("syy", "sy", "sy").alias("syy"),
+        F.when(seasonal, F.col("by_season")).otherwise(one_level).alias("levels"),
+    )
+    fitted = F.col("kind") != "mean"
+    slope = F.when(fitted, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+    sloped = sums.select("*", slope.alias("slope"))
+    variance = F.when(
+        fitted & (F.col("dof") > 0),
+        F.greatest(F.lit(0.0), F.col("syy") - F.col("slope") * F.col("sxy")) / F.col("dof"),
     )
-    return fitted.select(
+    return sloped.select(
         *group,
         F.col("n_all").cast("bigint").alias("observations"),
         F.col("months").cast("bigint").alias("months"),
@@ -195,8 +177,8 @@ def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "kind",
         "last_t",
         "slope",
-        "variance",
-        F.when(F.col("kind") != "mean", F.col("sxx")).alias("sxx"),
+        variance.alias("variance"),
+        F.when(fitted, F.col("sxx")).alias("sxx"),
         F.transform("levels", lambda x: x["n"]).alias("season_n"),
         F.transform("levels", lambda x: x["st"] / x["n"] + F.col("ref_t")).alias("season_t"),
         F.transform("levels", lambda x: x["sy"] / x["n"] + F.col("ref_y")).alias("season_y"),
