@@ -10,7 +10,7 @@ from .conftest import bag
 LANDED = dt.datetime(2030, 1, 2, 3, 4, 5)
 
 
-def split_reference(line: str) -> list[str]:
+def split_in_python(line: str) -> list[str]:
     """Plain-Python CSV field splitter following the same rules: a field that
     starts with a quote runs to its closing quote (doubled quotes inside) and
     must end at a comma or the line's end; otherwise it is taken as written."""
@@ -84,19 +84,19 @@ FILES = {
 }
 
 
-def test_splitter_matches_reference_on_hand_lines(spark):
+def test_splitter_matches_python_on_hand_lines(spark):
     samples = ["", "a", "a,", ",a", "a,,b", '"x,y",z', '"a""b",c', '"ab"c,d', '"a"",b', ",,", '""', '"",""', " a , b"]
     df = spark.createDataFrame([(s,) for s in samples], "line string")
     got = [r.f for r in df.select(landing.split_fields(F.col("line")).alias("f")).collect()]
-    assert got == [split_reference(s) for s in samples]
+    assert got == [split_in_python(s) for s in samples]
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_splitter_matches_reference_on_landed_lines(spark, request, which):
+def test_splitter_matches_python_on_landed_lines(spark, request, which):
     lines = tables.landing_lines(spark, request.getfixturevalue(which))
     prep = landing.prepared(lines).select("line_no", "text", "fields").collect()
     for r in prep:
-        assert r.fields == split_reference(r.text), r.text
+        assert r.fields == split_in_python(r.text), r.text
 
 
 def test_statuses(spark):

@@ -8,7 +8,7 @@ from plancast.plans import revenue as jobs
 
 from .conftest import bag, duck
 
-ORACLE_CASES = [
+SQL_CASES = [
     ("complete_actuals", jobs.complete_actuals, ops.COMPLETE_ACTUALS_SQL),
     ("revenue_view", jobs.revenue_view, ops.REVENUE_VIEW_SQL),
     ("future_targets", jobs.future_targets, ops.FUTURE_TARGETS_SQL),
@@ -23,7 +23,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_duckdb(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)

@@ -7,7 +7,7 @@ from plancast.plans import stores as jobs
 
 from .conftest import STORE_SCHEMA, bag, duck
 
-ORACLE_CASES = [
+SQL_CASES = [
     ("store_revenue", jobs.store_revenue, st.STORE_REVENUE_SQL),
     ("orphan_stores", jobs.orphan_stores, st.ORPHAN_STORES_SQL),
     ("region_share_totals", jobs.region_share_totals, st.REGION_SHARE_TOTALS_SQL),
@@ -15,7 +15,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_duckdb(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)

@@ -132,6 +132,8 @@ def test_replay_on_real_edits_matches_brute_force(spark, small):
 
 
 def test_save_writes_only_its_region(spark, tmp_path):
+    # Made-up regions whose names hold a quote, a dot, a slash, non-ASCII
+    # letters, or are longer than a file name may be.
     regions = ["N/E", "Hawke's Bay", "St. Gallen-Nord", "Île/Sud", "x" * 300]
     sales_rows = [
         (dt.date(2030, m, 1), reg, Decimal(m * 10 + i), None, None)
