@@ -14,7 +14,7 @@ from plancast.operators import revenue as ops
 from plancast.operators import targets as tg
 from plancast.sources import landing, models, tables, warehouse
 from plancast.sources.targets_table import TargetsTable
-from plancast.session import job_folder, work_root
+from plancast.session import job_folder, materialise, work_root
 
 SALES_TABLE = "plancast_sales"
 STORES_TABLE = "plancast_stores"
@@ -65,7 +65,8 @@ def _load(spark: SparkSession, folder: str, kind: landing.FileKind, name: str) -
     """Replace ``name`` with an empty table, load every accepted file of the
     kind into it (with file_path and line_no), and record rejected files with
     their reason.  Returns the loaded rows."""
-    result = landing.load_files(lines(spark, folder), kind)
+    status = landing.line_status(lines(spark, folder).where(landing.file_kind("file_path") == kind.name))
+    result = landing.load_from_status(materialise(status), kind)
     schema = T.StructType(
         [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType())]
         + list(kind_schema(kind).fields)
@@ -106,9 +107,9 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     (partitioned by region) and the stored forecast model from every landed
     file.  Rerunning over the same files gives the same objects; earlier
     target edits are discarded.  Returns each object's row count."""
-    src = lines(spark, folder)
-    sales_rows = landing.load_files(src, landing.SALES).rows.select(*landing.SALES.columns)
-    store_rows = landing.load_files(src, landing.STORES).rows.select(*landing.STORES.columns)
+    status = materialise(landing.line_status(lines(spark, folder)))
+    sales_rows = landing.load_from_status(status, landing.SALES).rows.select(*landing.SALES.columns)
+    store_rows = landing.load_from_status(status, landing.STORES).rows.select(*landing.STORES.columns)
     sales = warehouse.replace_table(spark, SALES_TABLE, sales_rows)
     stores = warehouse.replace_table(spark, STORES_TABLE, store_rows)
     revenue = ops.register_revenue_view(spark, SALES_TABLE, "plancast_revenue")

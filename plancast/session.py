@@ -36,3 +36,11 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A folder no earlier call has used, for one run's staging or output."""
     return f"{work_root(spark)}/plancast/runs/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its
+    lineage cut, so later steps read the written rows instead of recomputing
+    them (and a lost executor costs a re-read, not a recompute)."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -222,13 +222,18 @@ class LoadResult:
     rejected: DataFrame
 
 
-def load_files(lines: DataFrame, kind: FileKind) -> LoadResult:
-    """Parse landed files of one kind: typed rows (with file_path, line_no and
-    landed_at) of accepted files, and the rejected files."""
-    status = line_status(lines.where(file_kind("file_path") == kind.name))
-    verdicts = file_verdicts(status)
+def load_from_status(status: DataFrame, kind: FileKind) -> LoadResult:
+    """Typed rows (with file_path, line_no and landed_at) of accepted files
+    of one kind, and the rejected files, from ``line_status`` output.
+
+    ``status`` is read twice (per-file verdicts, then the rows of accepted
+    files); callers that load at scale materialise it first, so lines are
+    split only once.
+    """
+    mine = status.where(F.col("kind") == kind.name)
+    verdicts = file_verdicts(mine)
     accepted = verdicts.where(F.col("accepted")).select("file_path")
-    good = status.where(F.col("status") == "ok").join(accepted, "file_path", "left_semi")
+    good = mine.where(F.col("status") == "ok").join(accepted, "file_path", "left_semi")
     rows = good.select("file_path", "line_no", "landed_at", *typed_columns(kind, F.col("fields")))
     rejected = verdicts.where(~F.col("accepted")).select(
         "file_path", "landed_at", "lines", "bad_lines", "reason"
@@ -236,6 +241,12 @@ def load_files(lines: DataFrame, kind: FileKind) -> LoadResult:
     return LoadResult(rows, rejected)
 
 
+def load_files(lines: DataFrame, kind: FileKind) -> LoadResult:
+    """Parse landed files of one kind: typed rows of accepted files, and the
+    rejected files."""
+    return load_from_status(line_status(lines.where(file_kind("file_path") == kind.name)), kind)
+
+
 def scan_fields(lines: DataFrame) -> DataFrame:
     """Every data line split into header-named fields: one row per field with
     its 1-based position, the header name at that position (NULL past the

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plancast.session import materialise
 from plancast.sources import landing, tables
 
 
@@ -72,7 +73,8 @@ class FileIngest:
         return rows.where(F.col("batch_id") != batch_id).select("file_path").distinct()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        result = landing.load_files(batch, self.kind)
+        status = landing.line_status(batch.where(landing.file_kind("file_path") == self.kind.name))
+        result = landing.load_from_status(materialise(status), self.kind)
         fresh = result.rows.join(self.loaded_before(batch_id), "file_path", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.base}/rows/batch_id={batch_id}")
         result.rejected.write.mode("overwrite").parquet(f"{self.base}/rejected/batch_id={batch_id}")
