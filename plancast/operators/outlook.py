@@ -169,3 +169,17 @@ SELECT series,
   ts, forecast, lower_bound, upper_bound, run_at
 FROM host_forecasts
 """
+
+
+HOST_FORECAST_VS_TARGET_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT * FROM ({SERIES_KEY_SQL})
+  WHERE run_at = (SELECT MAX(run_at) FROM host_forecasts)
+), t AS (
+  SELECT region, CAST(month AS TIMESTAMP) AS month, target_revenue FROM monthly_sales
+  WHERE target_revenue IS NOT NULL AND gross_sale IS NULL AND sales_cost IS NULL AND region IS NOT NULL
+)
+SELECT COALESCE(d.region, t.region) AS region, COALESCE(d.ts, t.month) AS month,
+  d.forecast, d.lower_bound, d.upper_bound, t.target_revenue AS target
+FROM d FULL OUTER JOIN t ON d.region = t.region AND d.ts = t.month
+"""

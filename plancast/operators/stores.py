@@ -202,3 +202,41 @@ def store_monthly_allocation(allocated: DataFrame, monthly_revenue: DataFrame) -
     return allocated.select("region", "store_id", "pct").join(months, "region").select(
         "region", "store_id", "month", share_of_total("pct", "month_revenue").alias("revenue")
     )
+
+
+_ALLOCATED_SQL = f"""allocated AS ({STORE_REVENUE_SQL})"""
+
+REGION_CENTROID_SQL = f"""
+WITH {_ALLOCATED_SQL}
+SELECT region, AVG(lat) AS avg_lat, AVG(lon) AS avg_lon, COUNT(*) AS points
+FROM allocated WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY region
+"""
+
+REGION_VIEWPORT_SQL = f"""
+WITH {_ALLOCATED_SQL},
+box AS (
+  SELECT region, MIN(lat) AS min_lat, MAX(lat) AS max_lat, MIN(lon) AS min_lon, MAX(lon) AS max_lon,
+    AVG(lat) AS centre_lat, AVG(lon) AS centre_lon,
+    GREATEST(MAX(lat) - MIN(lat), MAX(lon) - MIN(lon)) AS span
+  FROM allocated WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY region
+), zoomed AS (
+  SELECT *, CASE WHEN span < 360.0 / 1048576 THEN 21
+                 ELSE LEAST(21, GREATEST(1, CAST(FLOOR(LOG2(360.0 / span)) AS INTEGER))) END AS zoom
+  FROM box
+)
+SELECT region, min_lat, max_lat, min_lon, max_lon, centre_lat, centre_lon, span, zoom,
+  CASE WHEN zoom > 5 THEN zoom - 1 ELSE zoom END AS map_zoom
+FROM zoomed
+"""
+
+STORE_MONTHLY_ALLOCATION_SQL = f"""
+WITH {_ALLOCATED_SQL},
+monthly AS (
+  SELECT region, CAST(month AS TIMESTAMP) AS month, SUM(gross_sale - sales_cost) AS revenue
+  FROM monthly_sales
+  WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL AND month IS NOT NULL AND region IS NOT NULL
+  GROUP BY region, month
+)
+SELECT a.region, a.store_id, m.month, a.pct * CAST(m.revenue AS DOUBLE) AS revenue
+FROM allocated a JOIN monthly m ON a.region = m.region
+"""

@@ -230,3 +230,98 @@ def edited_vs_seeded(seeded: DataFrame, current: DataFrame) -> DataFrame:
         current_n.cast("bigint").alias("current_rows"),
         "seeded_total", "current_total", change.alias("change"),
     )
+
+
+# Save validation in SQL: one row per save with its verdict (reason NULL when
+# the save is valid).  Copies of (save_id, edit_seq) count once.
+SAVE_VERDICTS_SQL = """
+edits AS (SELECT DISTINCT ON (save_id, edit_seq) * FROM target_edits),
+checks AS (
+  SELECT save_id, MIN(saved_at) AS saved_at, MIN(editor) AS editor, COUNT(*) AS rows,
+    COUNT(*) FILTER (WHERE region IS NULL OR month IS NULL) AS null_keys,
+    COUNT(*) FILTER (WHERE op IS NULL OR op NOT IN ('upsert', 'delete')) AS unknown_ops,
+    COUNT(*) FILTER (WHERE op = 'upsert' AND target_revenue IS NULL) AS missing_targets,
+    COUNT(month) - COUNT(DISTINCT month) AS repeated_months,
+    COUNT(DISTINCT region) AS regions, MIN(region) AS region
+  FROM edits GROUP BY save_id
+),
+verdicts AS (
+  SELECT save_id, saved_at, editor, rows, region,
+    CASE WHEN null_keys > 0 THEN 'null_key' WHEN unknown_ops > 0 THEN 'unknown_op'
+         WHEN missing_targets > 0 THEN 'missing_target' WHEN repeated_months > 0 THEN 'repeated_month'
+         WHEN regions > 1 THEN 'mixed_regions' END AS reason
+  FROM checks
+)"""
+
+REJECTED_TARGET_SAVES_SQL = f"""
+WITH {SAVE_VERDICTS_SQL}
+SELECT save_id, saved_at, editor, rows, reason FROM verdicts WHERE reason IS NOT NULL
+"""
+
+# Targets after every valid save: the last save touching a (region, month)
+# decides it.
+CURRENT_TARGETS_SQL = f"""
+WITH {SAVE_VERDICTS_SQL},
+seed AS ({SEED_TARGETS_SQL}),
+valid AS (SELECT edits.* FROM edits JOIN verdicts USING (save_id) WHERE verdicts.reason IS NULL),
+winners AS (
+  SELECT region, month, max_by(op, (saved_at, save_id)) AS op,
+         max_by(target_revenue, (saved_at, save_id)) AS target_revenue
+  FROM valid GROUP BY region, month
+)
+SELECT region, month, target_revenue FROM seed s
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.region = s.region AND w.month = s.month)
+UNION ALL
+SELECT region, month, target_revenue FROM winners WHERE op = 'upsert'
+"""
+
+EDITED_VS_SEEDED_TARGETS_SQL = f"""
+WITH seeded AS (
+  SELECT region, month, COUNT(*) AS n, CAST(SUM(target_revenue) AS DECIMAL(28,2)) AS total
+  FROM ({SEED_TARGETS_SQL}) WHERE region IS NOT NULL AND month IS NOT NULL GROUP BY region, month
+), cur AS (
+  SELECT region, month, COUNT(*) AS n, CAST(SUM(target_revenue) AS DECIMAL(28,2)) AS total
+  FROM ({CURRENT_TARGETS_SQL}) WHERE region IS NOT NULL AND month IS NOT NULL GROUP BY region, month
+)
+SELECT COALESCE(s.region, c.region) AS region, COALESCE(s.month, c.month) AS month,
+  COALESCE(s.n, 0) AS seeded_rows, COALESCE(c.n, 0) AS current_rows,
+  s.total AS seeded_total, c.total AS current_total,
+  CASE WHEN s.n IS NULL THEN 'added' WHEN c.n IS NULL THEN 'removed'
+       WHEN s.total IS DISTINCT FROM c.total THEN 'changed' ELSE 'same' END AS change
+FROM seeded s FULL OUTER JOIN cur c ON s.region = c.region AND s.month = c.month
+"""
+
+# The latest valid save applied to its region (the default save of the
+# single-save jobs), and the whole table after saving it.
+_LATEST_SAVE_SQL = f"""
+WITH {SAVE_VERDICTS_SQL},
+seed AS ({SEED_TARGETS_SQL}),
+latest AS (
+  SELECT save_id, region FROM verdicts WHERE reason IS NULL
+  ORDER BY saved_at DESC, save_id DESC LIMIT 1
+),
+one AS (SELECT edits.* FROM edits JOIN latest USING (save_id)),
+applied AS (
+  SELECT s.region, s.month, s.target_revenue FROM seed s JOIN latest l ON s.region = l.region
+  WHERE NOT EXISTS (SELECT 1 FROM one WHERE one.month = s.month)
+  UNION ALL
+  SELECT region, month, target_revenue FROM one WHERE op = 'upsert'
+)"""
+
+APPLY_TARGET_EDITS_SQL = f"""
+{_LATEST_SAVE_SQL}
+SELECT region, month, target_revenue FROM applied
+"""
+
+SAVE_TARGETS_SQL = f"""
+{_LATEST_SAVE_SQL}
+SELECT region, month, target_revenue FROM seed WHERE region NOT IN (SELECT region FROM latest)
+UNION ALL
+SELECT region, month, target_revenue FROM applied
+"""
+
+READ_TARGETS_SQL = f"""
+SELECT month, target_revenue FROM ({SEED_TARGETS_SQL})
+WHERE region = 'Metro/Central'
+ORDER BY month ASC NULLS LAST, target_revenue ASC NULLS LAST
+"""

@@ -12,6 +12,9 @@ SQL_CASES = [
     ("orphan_stores", jobs.orphan_stores, st.ORPHAN_STORES_SQL),
     ("region_share_totals", jobs.region_share_totals, st.REGION_SHARE_TOTALS_SQL),
     ("store_id_conflicts", jobs.store_id_conflicts, st.STORE_ID_CONFLICTS_SQL),
+    ("region_centroid", jobs.region_centroid, st.REGION_CENTROID_SQL),
+    ("region_viewport", jobs.region_viewport, st.REGION_VIEWPORT_SQL),
+    ("store_monthly_allocation", jobs.store_monthly_allocation, st.STORE_MONTHLY_ALLOCATION_SQL),
 ]
 
 

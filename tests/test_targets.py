@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plancast.operators import targets as tg
+from plancast.operators.outlook import HOST_FORECAST_VS_TARGET_SQL
 from plancast.plans import targets as jobs
 from plancast.sources import tables
 from plancast.sources.targets_table import TargetsTable
@@ -36,6 +37,33 @@ def edit(save, seq, region, month, op, target, saved_min, arrived_min=None, edit
     return (save, seq, region, m, op, t, saved, arrived, editor)
 
 
+SQL_CASES = [
+    ("rejected_target_saves", jobs.rejected_target_saves, tg.REJECTED_TARGET_SAVES_SQL),
+    ("edited_vs_seeded_targets", jobs.edited_vs_seeded_targets, tg.EDITED_VS_SEEDED_TARGETS_SQL),
+    ("apply_target_edits", jobs.apply_target_edits, tg.APPLY_TARGET_EDITS_SQL),
+    ("save_targets", jobs.save_targets, tg.SAVE_TARGETS_SQL),
+    ("host_forecast_vs_target", jobs.host_forecast_vs_target, HOST_FORECAST_VS_TARGET_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_duckdb(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert bag(job(spark, folder).collect()) == bag(duck(folder).execute(sql).fetchall())
+
+
+def test_current_targets_match_duckdb(spark, odd):
+    sales, edits = tables.monthly_sales(spark, odd), tables.target_edits(spark, odd)
+    got = jobs.current_targets(sales, edits).collect()
+    assert bag(got) == bag(duck(odd).execute(tg.CURRENT_TARGETS_SQL).fetchall())
+
+
+def test_read_targets_order_matches_duckdb(spark, odd):
+    got = [tuple(r) for r in jobs.read_targets(spark, odd).collect()]
+    assert got == [tuple(r) for r in duck(odd).execute(tg.READ_TARGETS_SQL).fetchall()]
+
+
 def test_next_targets_matches_duckdb(spark, small, odd):
     for folder in (small, odd):
         got = jobs.next_targets(spark, folder, 4).collect()
