@@ -308,3 +308,15 @@ def rolling_origin_backtest(
         "lower_bound",
         "upper_bound",
     )
+
+
+# The fixed part of a fitted model: observations and month range per region.
+FORECAST_FIT_SQL = """
+SELECT region AS series, COUNT(*) AS observations,
+  COUNT(DISTINCT date_trunc('month', month)) AS months,
+  CAST(MIN(date_trunc('month', month)) AS TIMESTAMP) AS first_month,
+  CAST(MAX(date_trunc('month', month)) AS TIMESTAMP) AS last_month
+FROM monthly_sales
+WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL AND region IS NOT NULL AND month IS NOT NULL
+GROUP BY region
+"""

@@ -240,3 +240,23 @@ monthly AS (
 SELECT a.region, a.store_id, m.month, a.pct * CAST(m.revenue AS DOUBLE) AS revenue
 FROM allocated a JOIN monthly m ON a.region = m.region
 """
+
+_COLOUR_SQL = """[('0x' || substr(md5(store_name), 1, 2))::INTEGER,
+   ('0x' || substr(md5(store_name), 3, 2))::INTEGER,
+   ('0x' || substr(md5(store_name), 5, 2))::INTEGER, 140]"""
+
+STORE_COLOUR_SQL = f"""
+WITH {_ALLOCATED_SQL}
+SELECT DISTINCT store_name, {_COLOUR_SQL} AS colour FROM allocated
+"""
+
+STORE_MAP_SQL = f"""
+WITH {_ALLOCATED_SQL},
+views AS (SELECT * FROM ({REGION_VIEWPORT_SQL}))
+SELECT a.region, a.store_id, a.store_name, a.lat, a.lon, a.revenue,
+  CASE WHEN a.lat IS NULL OR a.lon IS NULL THEN NULL ELSE [a.lon, a.lat] END AS position,
+  {_COLOUR_SQL.replace("store_name", "a.store_name")} AS colour,
+  v.centre_lat, v.centre_lon, v.map_zoom,
+  a.revenue * (3000.0 / (CAST(v.map_zoom AS DOUBLE) * v.map_zoom)) AS radius
+FROM allocated a LEFT JOIN views v ON a.region = v.region
+"""

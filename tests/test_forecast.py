@@ -200,3 +200,11 @@ def test_backtest_fixed_columns(spark, small):
         t = r.ts.year * 12 + r.ts.month - 1
         want = means.get((r.series, t))
         assert (r.actual is None and want is None) or r.actual == pytest.approx(want, rel=1e-9)
+
+
+def test_model_summary_matches_duckdb(spark, small, odd):
+    from .conftest import bag, duck
+
+    for folder in (small, odd):
+        got = jobs.forecast_fit(spark, folder).collect()
+        assert bag(got) == bag(duck(folder).execute(fc.FORECAST_FIT_SQL).fetchall())

@@ -15,6 +15,8 @@ SQL_CASES = [
     ("region_centroid", jobs.region_centroid, st.REGION_CENTROID_SQL),
     ("region_viewport", jobs.region_viewport, st.REGION_VIEWPORT_SQL),
     ("store_monthly_allocation", jobs.store_monthly_allocation, st.STORE_MONTHLY_ALLOCATION_SQL),
+    ("store_colour", jobs.store_colour, st.STORE_COLOUR_SQL),
+    ("store_map", jobs.store_map, st.STORE_MAP_SQL),
 ]
 
 
