@@ -64,9 +64,10 @@ class TargetsTable:
             df = df.where((F.col("region_bucket") == F.lit(bucket)) & (F.col("region") == F.lit(region)))
         return df.select(*COLUMNS)
 
-    def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, edits included, with ``rows``."""
-        staged = self._stage(rows.select(*COLUMNS))
+    def replace_all(self, rows: DataFrame, reads_self: bool = True) -> DataFrame:
+        """Replace the whole table, edits included, with ``rows``.  Rows are
+        staged first unless the caller states they do not read this table."""
+        staged = self._stage(rows.select(*COLUMNS)) if reads_self else rows.select(*COLUMNS)
         (
             staged.withColumn("region_bucket", region_bucket(F.col("region"), self.buckets))
             .repartition("region_bucket")

@@ -48,7 +48,8 @@ class EditReplay:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tg.distinct_edits(batch).write.mode("overwrite").parquet(f"{self.base}/log/batch_id={batch_id}")
         edits = self.log()
-        self.current.replace_all(tg.apply_edits(self.seeded.read(), edits))
+        # The new table is a function of the seed and the log only.
+        self.current.replace_all(tg.apply_edits(self.seeded.read(), edits), reads_self=False)
         tg.rejected_saves(edits).write.mode("overwrite").parquet(f"{self.base}/rejected")
 
 
