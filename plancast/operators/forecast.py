@@ -297,8 +297,11 @@ def rolling_origin_backtest(
     ahead = model.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(int(steps))))).withColumn(
         "t", F.col("last_t") + F.col("k")
     )
-    predicted = predict_at(ahead, F.col("t"), level, keys=["origin_t"]).withColumn("t", month_number("ts"))
+    predicted = predict_at(ahead, F.col("t"), level, keys=["origin_t", "last_t"]).withColumn(
+        "t", month_number("ts")
+    )
     actuals = monthly.select("series", "t", (F.col("sy") / F.col("n")).alias("actual"))
+    ahead = F.col("t") - F.col("last_t")
     return predicted.join(actuals, ["series", "t"], "left").select(
         "series",
         month_of_number(F.col("origin_t")).alias("origin"),
@@ -307,9 +310,29 @@ def rolling_origin_backtest(
         "forecast",
         "lower_bound",
         "upper_bound",
+        ahead.cast("int").alias("months_ahead"),
     )
 
 
+def backtest_coverage(backtest: DataFrame) -> DataFrame:
+    """How well the backtest's forecasts did by months ahead: forecasts made,
+    those with an actual, mean absolute error and percentage error, and the
+    share of actuals inside the bounds (the interval's real coverage)."""
+    has_actual = F.col("actual").isNotNull()
+    bounded = has_actual & F.col("lower_bound").isNotNull()
+    inside = bounded & (F.col("lower_bound") <= F.col("actual")) & (F.col("actual") <= F.col("upper_bound"))
+    return backtest.groupBy("months_ahead").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.count_if(has_actual).alias("with_actual"),
+        F.avg(F.when(has_actual, F.abs(F.col("forecast") - F.col("actual")))).alias("mean_abs_error"),
+        F.avg(
+            F.when(has_actual & (F.col("actual") != 0), F.abs(F.col("forecast") - F.col("actual")) / F.abs(F.col("actual")))
+        ).alias("mean_abs_pct_error"),
+        F.count_if(bounded).alias("with_bounds"),
+        F.count_if(inside).alias("covered"),
+    ).withColumn("coverage", F.try_divide(F.col("covered"), F.col("with_bounds")))
+
+
 # The fixed part of a fitted model: observations and month range per region.
 FORECAST_FIT_SQL = """
 SELECT region AS series, COUNT(*) AS observations,

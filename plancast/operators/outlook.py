@@ -183,3 +183,20 @@ SELECT COALESCE(d.region, t.region) AS region, COALESCE(d.ts, t.month) AS month,
   d.forecast, d.lower_bound, d.upper_bound, t.target_revenue AS target
 FROM d FULL OUTER JOIN t ON d.region = t.region AND d.ts = t.month
 """
+
+
+def target_forecast_gap(matched: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Region-months whose target strays from the forecast by more than
+    ``threshold`` of the forecast, or falls outside the prediction bounds,
+    from ``forecast_vs_target`` rows that have both sides."""
+    both = matched.where(F.col("forecast").isNotNull() & F.col("target").isNotNull())
+    target = F.col("target").cast("double")
+    gap = target - F.col("forecast")
+    share = F.try_divide(gap, F.abs(F.col("forecast")))
+    outside = (target < F.col("lower_bound")) | (target > F.col("upper_bound"))
+    flagged = (F.abs(share) > F.lit(threshold)) | F.coalesce(outside, F.lit(False))
+    return both.select(
+        "region", "month", "target", "forecast", "lower_bound", "upper_bound",
+        gap.alias("gap"), share.alias("gap_share"),
+        F.coalesce(outside, F.lit(False)).alias("outside_bounds"),
+    ).where(flagged)

@@ -19,7 +19,7 @@ from plancast.functions.columns import canonical_region, month_timestamp, net_re
 SALES_COLUMNS = ["month", "region", "target_revenue", "gross_sale", "sales_cost"]
 
 
-def is_actual(sales: DataFrame | None = None):
+def is_actual():
     return F.col("gross_sale").isNotNull() & F.col("sales_cost").isNotNull()
 
 

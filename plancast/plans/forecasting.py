@@ -83,7 +83,16 @@ def rolling_origin_backtest(
     spark: SparkSession, folder: str, origins: Sequence[str] = BACKTEST_ORIGINS, steps: int = 3
 ) -> DataFrame:
     monthly = fc.monthly_observations(fc.observations(revenue(spark, folder)))
-    return fc.rolling_origin_backtest(monthly, origins, steps)
+    return fc.rolling_origin_backtest(monthly, origins, steps).drop("months_ahead")
+
+
+def backtest_coverage(
+    spark: SparkSession, folder: str, origins: Sequence[str] = BACKTEST_ORIGINS, steps: int = 3
+) -> DataFrame:
+    """Accuracy and interval coverage of the rolling-origin backtest by months
+    ahead, to judge whether the 95% bounds hold."""
+    monthly = fc.monthly_observations(fc.observations(revenue(spark, folder)))
+    return fc.backtest_coverage(fc.rolling_origin_backtest(monthly, origins, steps))
 
 
 def series_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,17 @@ def forecast_vs_target(spark: SparkSession, folder: str, h: int = DEFAULT_HORIZO
     return outlook.forecast_vs_target(forecast, tg.next_targets(tg.seed_rows(sales), h))
 
 
+def target_forecast_gap(
+    spark: SparkSession, folder: str, h: int = DEFAULT_HORIZON, threshold: float = 0.2
+) -> DataFrame:
+    """Edited targets of the next ``h`` months that stray from the forecast
+    by more than ``threshold`` of it, or fall outside its bounds."""
+    sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
+    forecast = fc.forecast_predict(fc.forecast_fit(fc.observations(ops.revenue_view(sales))), h)
+    matched = outlook.forecast_vs_target(forecast, tg.next_targets(current_targets(sales, edits), h))
+    return outlook.target_forecast_gap(matched, threshold)
+
+
 def host_forecast_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     decoded = outlook.decode_series(tables.host_forecasts(spark, folder))
     return outlook.host_forecast_vs_target(decoded, tg.seed_rows(tables.monthly_sales(spark, folder)))

@@ -208,3 +208,18 @@ def test_model_summary_matches_duckdb(spark, small, odd):
     for folder in (small, odd):
         got = jobs.forecast_fit(spark, folder).collect()
         assert bag(got) == bag(duck(folder).execute(fc.FORECAST_FIT_SQL).fetchall())
+
+
+def test_backtest_coverage_matches_brute_force(spark, small):
+    monthly = fc.monthly_observations(fc.observations(ops.revenue_view(jobs.tables.monthly_sales(spark, small))))
+    rows = fc.rolling_origin_backtest(monthly, jobs.BACKTEST_ORIGINS, 3).toPandas()
+    got = {r.months_ahead: r for r in jobs.backtest_coverage(spark, small).collect()}
+    for k, g in rows.groupby("months_ahead"):
+        with_actual = g[g.actual.notna()]
+        bounded = with_actual[with_actual.lower_bound.notna()]
+        inside = bounded[(bounded.lower_bound <= bounded.actual) & (bounded.actual <= bounded.upper_bound)]
+        r = got[k]
+        assert (r.forecasts, r.with_actual, r.with_bounds, r.covered) == (len(g), len(with_actual), len(bounded), len(inside))
+        if len(with_actual):
+            assert r.mean_abs_error == pytest.approx((with_actual.forecast - with_actual.actual).abs().mean(), rel=1e-9)
+    assert set(got) <= {1, 2, 3, 4, 5, 6}

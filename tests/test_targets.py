@@ -215,3 +215,21 @@ def test_save_targets_job_keeps_other_regions(spark, small, tmp_path):
     save_id = jobs.latest_accepted_save(edits)
     region = tg.save_verdicts(edits.where(F.col("save_id") == save_id)).first().region
     assert bag([r for r in after if r.region != region]) == [r for r in before if r[0] != region]
+
+
+def test_target_forecast_gap_flags(spark):
+    from plancast.operators.outlook import target_forecast_gap
+
+    # Made-up matched rows: a close target, a far one, one outside the bounds
+    # and one without a forecast.
+    rows = [
+        ("A", dt.datetime(2030, 5, 1), 100.0, 90.0, 110.0, Decimal("105")),
+        ("A", dt.datetime(2030, 6, 1), 100.0, 50.0, 150.0, Decimal("130")),
+        ("B", dt.datetime(2030, 5, 1), 100.0, 95.0, 105.0, Decimal("110")),
+        ("B", dt.datetime(2030, 6, 1), None, None, None, Decimal("110")),
+    ]
+    matched = spark.createDataFrame(
+        rows, "region string, month timestamp_ntz, forecast double, lower_bound double, upper_bound double, target decimal(18,2)"
+    )
+    got = {(r.region, r.month.month): (round(r.gap_share, 2), r.outside_bounds) for r in target_forecast_gap(matched, 0.2).collect()}
+    assert got == {("A", 6): (0.3, False), ("B", 5): (0.1, True)}
