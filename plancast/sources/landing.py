@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 # One CSV field, preceded by its comma: a quoted field (doubled quotes inside)
 # that ends at a comma or the end of the line, or any run of non-commas.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED_PATTERN = r'^"(?:[^"]|"")*"\z'
 
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_FORM = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-INTEGER_FORM = r"^-?[0-9]+$"
-NUMBER_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Value forms; \z (not $) so a trailing line-terminator character never passes.
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_FORM = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+INTEGER_FORM = r"^-?[0-9]+\z"
+NUMBER_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 @dataclass(frozen=True)

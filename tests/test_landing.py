@@ -192,3 +192,73 @@ def test_splitter_round_trips_csv_written_by_python(spark):
         if lines[i] == "":
             continue
         assert got[i] == rec, lines[i]
+
+
+SALES_NAMES = ["month", "region", "target_revenue", "gross_sale", "sales_cost"]
+STORE_NAMES = ["store_id", "region", "lat", "long", "pct"]
+
+
+def value_ok_in_python(value: str, kind: str, position: int) -> bool:
+    import re
+
+    if value == "":
+        return True
+    if kind == "sales":
+        if position == 0:
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+                return False
+            try:
+                dt.date.fromisoformat(value)
+                return True
+            except ValueError:
+                return False
+        if position == 1:
+            return True
+        return bool(re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", value)) and abs(float(value)) < 1e16
+    if position == 0:
+        return bool(re.fullmatch(r"-?[0-9]+", value)) and -(2**63) <= int(value) < 2**63
+    if position == 1:
+        return True
+    return bool(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", value))
+
+
+def statuses_in_python(rows):
+    """Line statuses computed line by line in plain Python."""
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_path, {})[r.line_no] = r.line
+    out = {}
+    for path, lines in by_file.items():
+        kind = path.split("/")[1]
+        expected = SALES_NAMES if kind == "sales" else STORE_NAMES if kind == "stores" else None
+        header_ok = False
+        if 1 in lines:
+            text = lines[1].removeprefix("\ufeff").rstrip("\r")
+            header_ok = expected is not None and [f.lower() for f in split_in_python(text)] == expected
+            out[(path, 1)] = "header_ok" if header_ok else "header_bad"
+        for no, line in lines.items():
+            if no == 1:
+                continue
+            text = line.rstrip("\r")
+            if not header_ok:
+                status = "skipped"
+            elif text == "":
+                status = "blank"
+            else:
+                fields = split_in_python(text)
+                if len(fields) != 5:
+                    status = "bad_fields"
+                elif all(value_ok_in_python(f, kind, i) for i, f in enumerate(fields)):
+                    status = "ok"
+                else:
+                    status = "bad_value"
+            out[(path, no)] = status
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_statuses_match_python(spark, request, which):
+    lines = tables.landing_lines(spark, request.getfixturevalue(which))
+    want = statuses_in_python(lines.collect())
+    got = {(r.file_path, r.line_no): r.status for r in landing.line_status(lines).collect()}
+    assert got == want

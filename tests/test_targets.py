@@ -233,3 +233,14 @@ def test_target_forecast_gap_flags(spark):
     )
     got = {(r.region, r.month.month): (round(r.gap_share, 2), r.outside_bounds) for r in target_forecast_gap(matched, 0.2).collect()}
     assert got == {("A", 6): (0.3, False), ("B", 5): (0.1, True)}
+
+
+def test_region_bucket_agrees_between_python_and_spark(spark, odd):
+    from plancast.sources.targets_table import DEFAULT_BUCKETS, region_bucket, region_bucket_of
+
+    # Made-up awkward names next to every region spelling in the data.
+    names = ["", " ", "Île-de-France Sud", "Île", "Metro/Central", "a'b.c d/e", "😀 Region", "x" * 300, "東京/北"]
+    names += [r.region for r in tables.monthly_sales(spark, odd).select("region").distinct().collect() if r.region]
+    df = spark.createDataFrame([(n,) for n in names], "region string")
+    got = {r.region: r.b for r in df.select("region", region_bucket(F.col("region"), DEFAULT_BUCKETS).alias("b")).collect()}
+    assert got == {n: region_bucket_of(n, DEFAULT_BUCKETS) for n in names}
