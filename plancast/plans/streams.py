@@ -49,8 +49,8 @@ def target_edit_replay(spark: SparkSession, folder: str, base: str | None = None
     seeded = TargetsTable(spark, f"{base}/seeded")
     current = TargetsTable(spark, f"{base}/current")
     if fresh:
-        seeded.replace_all(tg.seed_rows(tables.monthly_sales(spark, folder)))
-        current.replace_all(seeded.read())
+        seeded.replace_all(tg.seed_rows(tables.monthly_sales(spark, folder)), reads_self=False)
+        current.replace_all(seeded.read(), reads_self=False)
     sink = EditReplay(spark, seeded, current, base)
     run_replay(
         spark, source_stream(spark, folder, "target_edits", "target_edits.parquet"), sink, f"{base}/checkpoint"

@@ -20,7 +20,7 @@ DEFAULT_HORIZON = 4
 def seeded_table(spark: SparkSession, sales: DataFrame, path: str | None = None) -> TargetsTable:
     """Seed a targets table from ``sales`` (at ``path``, or a fresh folder)."""
     table = TargetsTable(spark, path or fresh_folder(spark, "targets"))
-    table.replace_all(tg.seed_rows(sales))
+    table.replace_all(tg.seed_rows(sales), reads_self=False)
     return table
 
 

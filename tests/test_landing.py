@@ -262,3 +262,23 @@ def test_statuses_match_python(spark, request, which):
     want = statuses_in_python(lines.collect())
     got = {(r.file_path, r.line_no): r.status for r in landing.line_status(lines).collect()}
     assert got == want
+
+
+def test_refresh_all_is_repeatable(spark, odd):
+    from plancast.plans import landing as jobs
+
+    first = {r.object: r.rows for r in jobs.refresh_all(spark, odd).collect()}
+    second = {r.object: r.rows for r in jobs.refresh_all(spark, odd).collect()}
+    assert first == second
+    assert set(first) == {"sales", "stores", "revenue", "targets", "model"}
+    lines = tables.landing_lines(spark, odd)
+    sales = landing.load_files(lines, landing.SALES).rows
+    assert first["sales"] == sales.count()
+    assert first["stores"] == landing.load_files(lines, landing.STORES).rows.count()
+    assert first["revenue"] == sales.where(F.col("gross_sale").isNotNull() & F.col("sales_cost").isNotNull()).count()
+    assert first["targets"] == sales.where(
+        F.col("target_revenue").isNotNull() & F.col("gross_sale").isNull() & F.col("sales_cost").isNull() & F.col("region").isNotNull()
+    ).count()
+    assert first["model"] == sales.where(
+        F.col("gross_sale").isNotNull() & F.col("sales_cost").isNotNull() & F.col("region").isNotNull() & F.col("month").isNotNull()
+    ).select("region").distinct().count()
