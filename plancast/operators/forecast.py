@@ -3,10 +3,12 @@
 The model is ordinary least squares on ``y = level[season] + slope * t`` with
 one level per calendar month (season) and a slope shared by all seasons
 (Hyndman and Athanasopoulos, *Forecasting: Principles and Practice*, ch. 7).
-It has a closed form in grouped sums, so fitting is two aggregations: one per
-series and month, one per series.  Aggregations combine partially on every
-map task, so no series, however large, is gathered into one task, and gaps in
-a history need no special handling.
+It has a closed form in grouped sums, so fitting is a chain of aggregations:
+per series and month (which compresses raw rows, combining partially on every
+map task, so no series however large is gathered into one task), then per
+series and season, then per series.  Everything after the first step works
+on at most one row per series and calendar month, and gaps in a history need
+no special handling.
 
 Which model a series gets depends on its history:
 
@@ -33,8 +35,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plancast.functions.columns import month_timestamp
-
 SEASONS = 12
 # Months are counted from January 2000 so squared month numbers stay small.
 EPOCH_MONTH = 2000 * 12

@@ -3,9 +3,7 @@ import math
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from plancast.operators import forecast as fc
 from plancast.operators import revenue as ops
