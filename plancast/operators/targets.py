@@ -146,14 +146,22 @@ def apply_save(targets: DataFrame, edits: DataFrame, save_id: int) -> DataFrame:
     return apply_edits(region_rows, one).join(verdict, "region", "left_semi").select(*TARGET_COLUMNS)
 
 
-def arrival_delay(edits: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def _micros(ts) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, with no time
+    zone involved (so daylight-saving changes never shift it)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts) if isinstance(ts, str) else ts)
+
+
+def arrival_delay(edits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """How late each save's rows arrived, and whether a later save overtook it.
 
     ``overtaken`` asks whether any save with a later ``saved_at`` had a row
     arrive before this save's last row.  That is a suffix minimum over saves in
-    time order; it is computed per time bucket (a window partitioned by
-    bucket) and across buckets (a window over one row per bucket), so no task
-    sees more than one bucket of saves.
+    time order; it is computed per time bucket of ``bucket_seconds`` (a window
+    partitioned by bucket) and across buckets (a window over one row per
+    bucket, bounded by the time span covered), so no task sees more than one
+    bucket of saves.
     """
     per_save = edits.groupBy("save_id").agg(
         F.min("saved_at").alias("saved_at"),
@@ -162,9 +170,8 @@ def arrival_delay(edits: DataFrame, bucket: str = "1 hour") -> DataFrame:
         F.count_distinct("region").alias("regions"),
         F.min("region").alias("any_region"),
     )
-    micros = F.unix_micros(F.col("saved_at").cast("timestamp"))
-    keyed = per_save.withColumn("us", micros).withColumn(
-        "bucket", F.window(F.col("saved_at").cast("timestamp"), bucket).start.cast("timestamp_ntz")
+    keyed = per_save.withColumn("us", _micros("saved_at")).withColumn(
+        "bucket", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000))
     )
     later_in_bucket = Window.partitionBy("bucket").orderBy("us").rangeBetween(1, Window.unboundedFollowing)
     keyed = keyed.withColumn("later_first", F.min("first_arrival").over(later_in_bucket))
@@ -175,9 +182,7 @@ def arrival_delay(edits: DataFrame, bucket: str = "1 hour") -> DataFrame:
     )
     joined = keyed.join(buckets, "bucket")
     earliest_later = F.least(F.col("later_first"), F.col("after_first"))
-    seconds = F.floor(
-        (F.unix_micros(F.col("last_arrival").cast("timestamp")) - F.col("us")) / F.lit(1_000_000)
-    ).cast("bigint")
+    seconds = F.floor((_micros("last_arrival") - F.col("us")) / F.lit(1_000_000)).cast("bigint")
     return joined.select(
         "save_id",
         F.when(F.col("regions") == 1, F.col("any_region")).alias("region"),

@@ -244,3 +244,13 @@ def test_region_bucket_agrees_between_python_and_spark(spark, odd):
     df = spark.createDataFrame([(n,) for n in names], "region string")
     got = {r.region: r.b for r in df.select("region", region_bucket(F.col("region"), DEFAULT_BUCKETS).alias("b")).collect()}
     assert got == {n: region_bucket_of(n, DEFAULT_BUCKETS) for n in names}
+
+
+def test_arrival_delay_does_not_depend_on_session_time_zone(spark, odd):
+    utc = bag(jobs.target_save_arrival_delay(spark, odd).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert bag(jobs.target_save_arrival_delay(spark, odd).collect()) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
