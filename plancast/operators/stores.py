@@ -146,29 +146,44 @@ FROM v GROUP BY store_id HAVING SUM(n) >= 2
 """
 
 
-def _positioned(allocated: DataFrame) -> DataFrame:
-    return allocated.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+def _positioned(stores: DataFrame) -> DataFrame:
+    return stores.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-def region_centroid(allocated: DataFrame) -> DataFrame:
-    """Unweighted mean position of each region's positioned stores; no wrap at ±180."""
-    return _positioned(allocated).groupBy("region").agg(
+def _earning(per_region: DataFrame, region_totals: DataFrame) -> DataFrame:
+    """Keep the per-region rows of regions with revenue.
+
+    Per-region aggregates are taken over the store table first (they combine
+    partially, whatever a region's size), and only then joined to the region
+    totals, one row per region on each side.  An inner join is used because
+    the optimizer would push a semi join below the aggregate, onto the raw
+    store rows; the totals hold each region once, so no row is repeated."""
+    return per_region.join(region_totals.select("region"), "region", "inner")
+
+
+def region_centroid(stores: DataFrame, region_totals: DataFrame) -> DataFrame:
+    """Unweighted mean position of each region's positioned stores (regions
+    with revenue only, the stores the allocation keeps); no wrap at ±180."""
+    means = _positioned(stores).groupBy("region").agg(
         F.avg("lat").alias("avg_lat"), F.avg("lon").alias("avg_lon"), F.count(F.lit(1)).alias("points")
     )
+    return _earning(means, region_totals)
 
 
-def region_viewport(allocated: DataFrame) -> DataFrame:
-    """Bounding box, mean centre and zoom of each region's positioned stores.
-    zoom = floor(log2(360 / larger span)) within 1 to 21 (21 for a zero
-    span); map_zoom steps one level out above 5.  No wrap at ±180."""
-    box = _positioned(allocated).groupBy("region").agg(
+def region_viewport(stores: DataFrame, region_totals: DataFrame) -> DataFrame:
+    """Bounding box, mean centre and zoom of each region's positioned stores
+    (regions with revenue only).  zoom = floor(log2(360 / larger span)) within
+    1 to 21 (21 for a zero span); map_zoom steps one level out above 5.  No
+    wrap at ±180."""
+    box = _positioned(stores).groupBy("region").agg(
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
         F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"),
     )
     span = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
     return (
-        box.withColumn("span", span)
+        _earning(box, region_totals)
+        .withColumn("span", span)
         .withColumn("zoom", view_zoom("span"))
         .withColumn("map_zoom", zoom_step("zoom"))
     )
@@ -179,17 +194,23 @@ def store_colours(allocated: DataFrame) -> DataFrame:
     return allocated.select("store_name").distinct().select("store_name", store_colour("store_name").alias("colour"))
 
 
-def store_map(allocated: DataFrame, region: str | None = None) -> DataFrame:
+def store_map(stores: DataFrame, region_totals: DataFrame, region: str | None = None) -> DataFrame:
     """The store map table: allocated stores with [lon, lat], colour, marker
-    radius and their region's centre and map zoom."""
-    rows = region_filter(allocated, region)
-    views = region_viewport(rows).select("region", "centre_lat", "centre_lon", "map_zoom")
-    return rows.join(views, "region", "left").select(
-        "region", "store_id", "store_name", "lat", "lon", "revenue",
+    radius and their region's centre and map zoom.
+
+    Region totals and viewports are one row per region; they are combined
+    first, so the store table is joined once."""
+    rows = region_filter(stores, region)
+    totals = region_filter(region_totals, region)
+    views = region_viewport(rows, totals).select("region", "centre_lat", "centre_lon", "map_zoom")
+    info = totals.select("region", F.col("revenue").alias("total")).join(views, "region", "left")
+    return rows.join(info, "region").select(
+        "region", "store_id", store_label("store_id").alias("store_name"), "lat", "lon",
+        share_of_total("pct", "total").alias("revenue"),
         marker_position("lon", "lat").alias("position"),
-        store_colour("store_name").alias("colour"),
+        store_colour(store_label("store_id")).alias("colour"),
         "centre_lat", "centre_lon", "map_zoom",
-        marker_radius("revenue", "map_zoom").alias("radius"),
+        marker_radius(share_of_total("pct", "total"), "map_zoom").alias("radius"),
     )
 
 

@@ -38,12 +38,16 @@ def store_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return st.store_id_conflicts(tables.store_shares(spark, folder))
 
 
+def _totals(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.region_revenue(ops.revenue_view(tables.monthly_sales(spark, folder)))
+
+
 def region_centroid(spark: SparkSession, folder: str) -> DataFrame:
-    return st.region_centroid(_allocated(spark, folder))
+    return st.region_centroid(tables.store_shares(spark, folder), _totals(spark, folder))
 
 
 def region_viewport(spark: SparkSession, folder: str) -> DataFrame:
-    return st.region_viewport(_allocated(spark, folder))
+    return st.region_viewport(tables.store_shares(spark, folder), _totals(spark, folder))
 
 
 def store_colour(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def store_colour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_map_of(stores: DataFrame, sales: DataFrame, region: str | None = None) -> DataFrame:
-    return st.store_map(allocated_stores(stores, sales, region), region)
+    return st.store_map(stores, ops.region_revenue(ops.revenue_view(sales), region), region)
 
 
 def store_map(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:

@@ -27,8 +27,12 @@ def test_matches_duckdb(spark, request, which, name, job, sql):
     assert bag(job(spark, folder).collect()) == bag(duck(folder).execute(sql).fetchall())
 
 
+def totals(sales):
+    return ops.region_revenue(ops.revenue_view(sales))
+
+
 def allocated(hand_sales, hand_stores, region=None):
-    return st.store_revenue(hand_stores, ops.region_revenue(ops.revenue_view(hand_sales)), region)
+    return st.store_revenue(hand_stores, totals(hand_sales), region)
 
 
 def test_hand_allocation_and_orphans(hand_sales, hand_stores):
@@ -41,16 +45,16 @@ def test_hand_allocation_and_orphans(hand_sales, hand_stores):
 
 
 def test_hand_store_map(hand_sales, hand_stores):
-    rows = {r.store_id: r for r in st.store_map(allocated(hand_sales, hand_stores)).collect()}
+    rows = {r.store_id: r for r in st.store_map(hand_stores, totals(hand_sales)).collect()}
     one, two, three = rows[1], rows[2], rows[3]
     assert (one.centre_lat, one.centre_lon, one.map_zoom) == (11.0, 22.0, 5)
     assert (one.radius, two.radius) == (pytest.approx(1560.0), pytest.approx(4680.0))
     assert one.colour == [173, 160, 95, 140]
     assert one.position == [20.0, 10.0]
     assert (three.map_zoom, three.radius) == (20, pytest.approx(60.0))
-    view = {r.region: r for r in st.region_viewport(allocated(hand_sales, hand_stores)).collect()}
+    view = {r.region: r for r in st.region_viewport(hand_stores, totals(hand_sales)).collect()}
     assert (view["N/E"].zoom, view["W"].zoom, view["W"].span) == (6, 21, 0.0)
-    only_w = st.store_map(allocated(hand_sales, hand_stores, "W"), "W").collect()
+    only_w = st.store_map(hand_stores, totals(hand_sales), "W").collect()
     assert [r.store_id for r in only_w] == [3]
 
 
@@ -58,7 +62,7 @@ def test_shares_are_not_normalised_and_null_share_gives_null(spark, hand_sales):
     stores = spark.createDataFrame(
         [(1, "N/E", 1.0, 1.0, 0.5), (2, "N/E", None, 2.0, 0.4), (3, "N/E", 1.0, 1.0, None)], STORE_SCHEMA
     )
-    rows = {r.store_id: r for r in st.store_map(allocated(hand_sales, stores)).collect()}
+    rows = {r.store_id: r for r in st.store_map(stores, totals(hand_sales)).collect()}
     assert rows[1].revenue + rows[2].revenue == pytest.approx(0.9 * 52)
     assert rows[3].revenue is None and rows[3].radius is None
     assert rows[2].position is None
@@ -67,7 +71,7 @@ def test_shares_are_not_normalised_and_null_share_gives_null(spark, hand_sales):
 
 def test_viewport_does_not_wrap_antimeridian(spark, hand_sales):
     stores = spark.createDataFrame([(1, "W", -17.0, 179.0, 0.5), (2, "W", -18.0, -179.0, 0.5)], STORE_SCHEMA)
-    view = st.region_viewport(allocated(hand_sales, stores)).collect()[0]
+    view = st.region_viewport(stores, totals(hand_sales)).collect()[0]
     assert view.span == 358.0 and view.zoom == 1 and view.centre_lon == 0.0
 
 
