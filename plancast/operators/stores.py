@@ -214,13 +214,17 @@ def store_map(stores: DataFrame, region_totals: DataFrame, region: str | None =
     )
 
 
-def store_monthly_allocation(allocated: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
+def store_monthly_allocation(stores: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
     """Each store row times each month of its region: revenue = pct x that
-    month's regional net revenue.  The output is stores x months by nature;
-    the join is on region, and a hot region's partition is split by the
-    adaptive skew-join handling."""
+    month's regional net revenue, unrounded.
+
+    A region has monthly rows only when it has revenue, so joining the store
+    table straight to the monthly totals keeps exactly the stores the
+    allocation keeps, with one join of the store table.  The output is stores
+    x months by nature; the join is on region, and adaptive execution splits
+    a hot region's partition (skew join)."""
     months = monthly_revenue.select("region", "month", F.col("revenue").alias("month_revenue"))
-    return allocated.select("region", "store_id", "pct").join(months, "region").select(
+    return stores.select("region", "store_id", "pct").join(months, "region").select(
         "region", "store_id", "month", share_of_total("pct", "month_revenue").alias("revenue")
     )
 

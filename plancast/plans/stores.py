@@ -65,4 +65,4 @@ def store_map(spark: SparkSession, folder: str, region: str | None = None) -> Da
 def store_monthly_allocation(spark: SparkSession, folder: str) -> DataFrame:
     sales = tables.monthly_sales(spark, folder)
     monthly = ops.monthly_region_revenue(ops.revenue_view(sales))
-    return st.store_monthly_allocation(allocated_stores(tables.store_shares(spark, folder), sales), monthly)
+    return st.store_monthly_allocation(tables.store_shares(spark, folder), monthly)
