@@ -54,17 +54,21 @@ def latest_accepted_save(edits: DataFrame) -> int | None:
     return None if row is None else int(row[0])
 
 
-def _save_verdict(edits: DataFrame, save_id: int):
-    """(region, reason) of one save, or None for an unknown save id."""
-    row = tg.save_verdicts(edits.where(F.col("save_id") == F.lit(save_id))).select("region", "reason").first()
-    return None if row is None else (row["region"], row["reason"])
+VERDICT_SCHEMA = (
+    "save_id bigint, saved_at timestamp_ntz, editor string, rows bigint, region string, reason string"
+)
 
 
-def _report_verdict(spark: SparkSession, edits: DataFrame, save_id: int) -> None:
-    """Keep the verdict of a save (reason NULL when it applied) for planners."""
-    tg.save_verdicts(edits.where(F.col("save_id") == F.lit(save_id))).write.mode("overwrite").parquet(
-        job_folder(spark, f"save_reports/save_id={save_id}")
-    )
+def _verdict(spark: SparkSession, edits: DataFrame, save_id: int):
+    """The verdict row of one save (reason NULL when it is valid), or None
+    for an unknown save id.  The row is kept, for planners, under the save's
+    id; it is one row, so it is written from the driver."""
+    row = tg.save_verdicts(edits.where(F.col("save_id") == F.lit(save_id))).first()
+    if row is not None:
+        spark.createDataFrame([tuple(row)], VERDICT_SCHEMA).write.mode("overwrite").parquet(
+            job_folder(spark, f"save_reports/save_id={save_id}")
+        )
+    return row
 
 
 def apply_target_edits(spark: SparkSession, folder: str, save_id: int | None = None) -> DataFrame:
@@ -77,7 +81,7 @@ def apply_target_edits(spark: SparkSession, folder: str, save_id: int | None = N
     table = seeded_table(spark, sales)
     if save_id is None:
         return table.read().limit(0)
-    _report_verdict(spark, edits, save_id)
+    _verdict(spark, edits, save_id)
     return tg.apply_save(table.read(), edits, save_id)
 
 
@@ -88,13 +92,10 @@ def save_targets(spark: SparkSession, folder: str, save_id: int | None = None, p
     if save_id is None:
         save_id = latest_accepted_save(edits)
     table = seeded_table(spark, sales, path)
-    if save_id is None:
-        return table.read()
-    _report_verdict(spark, edits, save_id)
-    verdict = _save_verdict(edits, save_id)
-    if verdict is None or verdict[1] is not None:
+    verdict = None if save_id is None else _verdict(spark, edits, save_id)
+    if verdict is None or verdict["reason"] is not None:
         return table.read()
-    region = verdict[0]
+    region = verdict["region"]
     return table.replace_region(region, tg.apply_save(table.read(region), edits, save_id))
 
 
