@@ -94,13 +94,16 @@ def save_verdicts(edits: DataFrame) -> DataFrame:
         F.count_distinct("region").alias("regions"),
         F.min("region").alias("region"),
     )
-    reason = (
-        F.when(F.col("null_keys") > 0, F.lit("null_key"))
-        .when(F.col("unknown_ops") > 0, F.lit("unknown_op"))
-        .when(F.col("missing_targets") > 0, F.lit("missing_target"))
-        .when(F.col("months") > F.col("distinct_months"), F.lit("repeated_month"))
-        .when(F.col("regions") > 1, F.lit("mixed_regions"))
-    )
+    failed = [
+        F.col("null_keys") > 0,
+        F.col("unknown_ops") > 0,
+        F.col("missing_targets") > 0,
+        F.col("months") > F.col("distinct_months"),
+        F.col("regions") > 1,
+    ]
+    reason = F.when(failed[0], F.lit(REASONS[0]))
+    for test, name in zip(failed[1:], REASONS[1:]):
+        reason = reason.when(test, F.lit(name))
     return checks.select("save_id", "saved_at", "editor", "rows", "region", reason.alias("reason"))
 
 
