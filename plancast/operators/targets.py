@@ -107,20 +107,23 @@ def save_verdicts(edits: DataFrame) -> DataFrame:
     return checks.select("save_id", "saved_at", "editor", "rows", "region", reason.alias("reason"))
 
 
-def rejected_saves(edits: DataFrame) -> DataFrame:
+def rejected_saves(edits: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Saves that fail validation, with the first reason that applies."""
-    return save_verdicts(edits).where(F.col("reason").isNotNull()).select(
+    verdicts = save_verdicts(edits) if verdicts is None else verdicts
+    return verdicts.where(F.col("reason").isNotNull()).select(
         "save_id", "saved_at", "editor", F.col("rows").cast("bigint"), "reason"
     )
 
 
-def accepted_edits(edits: DataFrame) -> DataFrame:
-    """Distinct edit rows of valid saves, with the save's time."""
-    ok = save_verdicts(edits).where(F.col("reason").isNull()).select("save_id")
+def accepted_edits(edits: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Distinct edit rows of valid saves.  ``verdicts`` may be passed when
+    already computed (``save_verdicts`` of the same edits)."""
+    verdicts = save_verdicts(edits) if verdicts is None else verdicts
+    ok = verdicts.where(F.col("reason").isNull()).select("save_id")
     return distinct_edits(edits).join(ok, "save_id", "left_semi")
 
 
-def apply_edits(targets: DataFrame, edits: DataFrame) -> DataFrame:
+def apply_edits(targets: DataFrame, edits: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Overlay accepted edits on target rows.
 
     For each (region, month) an accepted save touched, the last such save
@@ -130,7 +133,7 @@ def apply_edits(targets: DataFrame, edits: DataFrame) -> DataFrame:
     aggregate that combines partially, so a region holding a large share of
     all saves does not land in one task.
     """
-    winners = accepted_edits(edits).groupBy("region", "month").agg(
+    winners = accepted_edits(edits, verdicts).groupBy("region", "month").agg(
         F.max(F.struct("saved_at", "save_id", "op", "target_revenue")).alias("last")
     )
     kept = targets.join(winners.select("region", "month"), ["region", "month"], "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from plancast.operators import targets as tg
+from plancast.session import materialise
 from plancast.sources import tables
 from plancast.sources.targets_table import TargetsTable
 
@@ -47,9 +48,11 @@ class EditReplay:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tg.distinct_edits(batch).write.mode("overwrite").parquet(f"{self.base}/log/batch_id={batch_id}")
         edits = self.log()
+        # Verdicts of every save in the log, computed once per batch.
+        verdicts = materialise(tg.save_verdicts(edits))
         # The new table is a function of the seed and the log only.
-        self.current.replace_all(tg.apply_edits(self.seeded.read(), edits), reads_self=False)
-        tg.rejected_saves(edits).write.mode("overwrite").parquet(f"{self.base}/rejected")
+        self.current.replace_all(tg.apply_edits(self.seeded.read(), edits, verdicts), reads_self=False)
+        tg.rejected_saves(edits, verdicts).write.mode("overwrite").parquet(f"{self.base}/rejected")
 
 
 def run_replay(spark: SparkSession, stream: DataFrame, sink: EditReplay, checkpoint: str, available_now: bool = True):
