@@ -282,3 +282,44 @@ def test_refresh_all_is_repeatable(spark, odd):
     assert first["model"] == sales.where(
         F.col("gross_sale").isNotNull() & F.col("sales_cost").isNotNull() & F.col("region").isNotNull() & F.col("month").isNotNull()
     ).select("region").distinct().count()
+
+
+def scan_in_python(rows):
+    """Header-named fields of every data line, computed in plain Python."""
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_path, {})[r.line_no] = r.line
+    out = set()
+    for path, lines in by_file.items():
+        header = split_in_python(lines[1].removeprefix("\ufeff").removesuffix("\r")) if 1 in lines else []
+        for no, line in lines.items():
+            if no == 1:
+                continue
+            text = line.removesuffix("\r")
+            if text == "":
+                continue
+            for i, value in enumerate(split_in_python(text)):
+                out.add((path, no, i + 1, header[i] if i < len(header) else None, value))
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_scan_matches_python(spark, request, which):
+    lines = tables.landing_lines(spark, request.getfixturevalue(which))
+    got = landing.scan_fields(lines).collect()
+    assert len(got) == len({tuple(r) for r in got})
+    assert {tuple(r) for r in got} == scan_in_python(lines.collect())
+
+
+def test_manifest_counts_match_python(spark, odd):
+    lines = tables.landing_lines(spark, odd)
+    statuses = statuses_in_python(lines.collect())
+    per_file = {}
+    for (path, _), status in statuses.items():
+        per_file.setdefault(path, []).append(status)
+    for r in landing.manifest(lines).collect():
+        st_ = per_file[r.file_path]
+        data = sum(s in ("ok", "bad_fields", "bad_value") for s in st_)
+        bad = sum(s in ("bad_fields", "bad_value") for s in st_)
+        assert (r.lines, r.data_lines, r.bad_lines) == (len(st_), data, bad)
+        assert r.accepted == ("header_ok" in st_ and bad == 0)
