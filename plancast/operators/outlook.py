@@ -200,3 +200,25 @@ def target_forecast_gap(matched: DataFrame, threshold: float = 0.2) -> DataFrame
         gap.alias("gap"), share.alias("gap_share"),
         F.coalesce(outside, F.lit(False)).alias("outside_bounds"),
     ).where(flagged)
+
+
+# The fixed columns of the all-region report at horizon 4: region, month,
+# plan target and actual, for actual rows and for each region's four forecast
+# months after its last month with actuals (forecast values are left out).
+REVENUE_OUTLOOK_TIMELINE_SQL = """
+WITH actuals AS (
+  SELECT region, CAST(month AS TIMESTAMP) AS month, CAST(gross_sale - sales_cost AS DECIMAL(19,2)) AS actual
+  FROM monthly_sales WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL
+), last_months AS (
+  SELECT region, MAX(date_trunc('month', month)) AS last_month
+  FROM monthly_sales
+  WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL AND region IS NOT NULL AND month IS NOT NULL
+  GROUP BY region
+), ahead AS (
+  SELECT l.region, CAST(l.last_month + to_months(CAST(k.range AS INTEGER)) AS TIMESTAMP) AS month,
+         CAST(NULL AS DECIMAL(19,2)) AS actual
+  FROM last_months l JOIN range(1, 5) k ON TRUE
+), timeline AS (SELECT * FROM actuals UNION ALL SELECT * FROM ahead)
+SELECT t.region, t.month, p.target_revenue, t.actual AS actual_revenue
+FROM timeline t LEFT JOIN monthly_sales p ON p.region = t.region AND CAST(p.month AS TIMESTAMP) = t.month
+"""

@@ -221,3 +221,20 @@ def test_backtest_coverage_matches_brute_force(spark, small):
         if len(with_actual):
             assert r.mean_abs_error == pytest.approx((with_actual.forecast - with_actual.actual).abs().mean(), rel=1e-9)
     assert set(got) <= {1, 2, 3, 4, 5, 6}
+
+
+def test_outlook_fixed_columns_match_duckdb(spark, small, odd):
+    from plancast.operators.outlook import REVENUE_OUTLOOK_TIMELINE_SQL
+
+    from .conftest import bag, duck
+
+    for folder in (small, odd):
+        got = jobs.revenue_outlook(spark, folder, 4).select("region", "month", "target_revenue", "actual_revenue")
+        want = duck(folder).execute(REVENUE_OUTLOOK_TIMELINE_SQL).fetchall()
+        assert bag(got.collect()) == bag(want)
+
+
+def test_outlook_is_ordered_by_region_then_month_nulls_last(spark, odd):
+    rows = [(r.region, r.month) for r in jobs.revenue_outlook(spark, odd, 4).select("region", "month").collect()]
+    keys = [(reg is None, reg or "", m is None, m or dt.datetime.min) for reg, m in rows]
+    assert keys == sorted(keys)
