@@ -336,3 +336,36 @@ SELECT month, target_revenue FROM ({SEED_TARGETS_SQL})
 WHERE region = 'Metro/Central'
 ORDER BY month ASC NULLS LAST, target_revenue ASC NULLS LAST
 """
+
+
+# The fixed columns of the region outlook for all regions at horizon 4:
+# history (actuals against the loaded plan) and the forecast months matched
+# in full with each region's four earliest current targets (forecast values
+# are left out).
+REGION_OUTLOOK_TIMELINE_SQL = f"""
+WITH current_targets AS ({CURRENT_TARGETS_SQL}),
+next_rows AS (
+  SELECT region, CAST(month AS TIMESTAMP) AS month, target_revenue FROM (
+    SELECT *, row_number() OVER (PARTITION BY region ORDER BY month ASC NULLS LAST,
+                                 target_revenue ASC NULLS LAST) AS rn
+    FROM current_targets
+  ) WHERE rn <= 4
+), last_months AS (
+  SELECT region, MAX(date_trunc('month', month)) AS last_month
+  FROM monthly_sales
+  WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL AND region IS NOT NULL AND month IS NOT NULL
+  GROUP BY region
+), ahead AS (
+  SELECT l.region, CAST(l.last_month + to_months(CAST(k.range AS INTEGER)) AS TIMESTAMP) AS month
+  FROM last_months l JOIN range(1, 5) k ON TRUE
+), history AS (
+  SELECT a.region, a.month, a.actual, p.target_revenue AS target
+  FROM (SELECT region, CAST(month AS TIMESTAMP) AS month, CAST(gross_sale - sales_cost AS DECIMAL(19,2)) AS actual
+        FROM monthly_sales WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL) a
+  LEFT JOIN monthly_sales p ON p.region = a.region AND CAST(p.month AS TIMESTAMP) = a.month
+)
+SELECT region, month, actual, target FROM history
+UNION ALL
+SELECT COALESCE(f.region, t.region), COALESCE(f.month, t.month), CAST(NULL AS DECIMAL(19,2)), t.target_revenue
+FROM ahead f FULL OUTER JOIN next_rows t ON f.region = t.region AND f.month = t.month
+"""

@@ -254,3 +254,22 @@ def test_arrival_delay_does_not_depend_on_session_time_zone(spark, odd):
         assert bag(jobs.target_save_arrival_delay(spark, odd).collect()) == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_region_outlook_fixed_columns_match_duckdb(spark, odd):
+    got = jobs.region_outlook(spark, odd, None, 4)
+    rows = got.collect()
+    want = duck(odd).execute(tg.REGION_OUTLOOK_TIMELINE_SQL).fetchall()
+    assert bag([(r.region, r.month, r.actual, r.target) for r in rows]) == bag(want)
+    history = [r for r in rows if r.actual is not None]
+    assert all(r.forecast is None for r in history)
+
+
+def test_region_outlook_orders_history_then_future(spark, odd):
+    rows = jobs.region_outlook(spark, odd, "North West", 4).collect()
+    parts = [0 if r.actual is not None else 1 for r in rows]
+    assert parts == sorted(parts) and 1 in parts
+    for part in (0, 1):
+        months = [r.month for r, p in zip(rows, parts) if p == part]
+        named = [m for m in months if m is not None]
+        assert named == sorted(named) and months[: len(named)] == named
