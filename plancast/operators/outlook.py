@@ -222,3 +222,40 @@ WITH actuals AS (
 SELECT t.region, t.month, p.target_revenue, t.actual AS actual_revenue
 FROM timeline t LEFT JOIN monthly_sales p ON p.region = t.region AND CAST(p.month AS TIMESTAMP) = t.month
 """
+
+# Each region's four forecast months: 1 to 4 months after its last month
+# with actuals.
+_FORECAST_MONTHS_SQL = """
+forecast_months AS (
+  SELECT l.region, CAST(l.last_month + to_months(CAST(k.range AS INTEGER)) AS TIMESTAMP) AS month
+  FROM (
+    SELECT region, MAX(date_trunc('month', month)) AS last_month FROM monthly_sales
+    WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL AND region IS NOT NULL AND month IS NOT NULL
+    GROUP BY region
+  ) l JOIN range(1, 5) k ON TRUE
+)"""
+
+# Fixed columns of the stacked actual and forecast rows at horizon 4.
+STACK_TIMELINE_SQL = f"""
+WITH {_FORECAST_MONTHS_SQL}
+SELECT region, CAST(month AS TIMESTAMP) AS month, CAST(gross_sale - sales_cost AS DECIMAL(19,2)) AS actual_revenue
+FROM monthly_sales WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL
+UNION ALL
+SELECT region, month, CAST(NULL AS DECIMAL(19,2)) FROM forecast_months
+"""
+
+# Fixed columns of the forecast months matched in full with the four earliest
+# seeded targets of each region at horizon 4.
+FORECAST_VS_TARGET_TIMELINE_SQL = f"""
+WITH {_FORECAST_MONTHS_SQL},
+next_rows AS (
+  SELECT region, CAST(month AS TIMESTAMP) AS month, target_revenue FROM (
+    SELECT region, month, target_revenue,
+      row_number() OVER (PARTITION BY region ORDER BY month ASC NULLS LAST, target_revenue ASC NULLS LAST) AS rn
+    FROM monthly_sales
+    WHERE target_revenue IS NOT NULL AND gross_sale IS NULL AND sales_cost IS NULL AND region IS NOT NULL
+  ) WHERE rn <= 4
+)
+SELECT COALESCE(f.region, t.region) AS region, COALESCE(f.month, t.month) AS month, t.target_revenue AS target
+FROM forecast_months f FULL OUTER JOIN next_rows t ON f.region = t.region AND f.month = t.month
+"""

@@ -238,3 +238,16 @@ def test_outlook_is_ordered_by_region_then_month_nulls_last(spark, odd):
     rows = [(r.region, r.month) for r in jobs.revenue_outlook(spark, odd, 4).select("region", "month").collect()]
     keys = [(reg is None, reg or "", m is None, m or dt.datetime.min) for reg, m in rows]
     assert keys == sorted(keys)
+
+
+def test_stack_and_forecast_vs_target_fixed_columns_match_duckdb(spark, odd):
+    from plancast.operators.outlook import FORECAST_VS_TARGET_TIMELINE_SQL, STACK_TIMELINE_SQL
+    from plancast.plans import targets as target_jobs
+
+    from .conftest import bag, duck
+
+    con = duck(odd)
+    stack = jobs.stack_actual_forecast(spark, odd, 4).select("region", "month", "actual_revenue")
+    assert bag(stack.collect()) == bag(con.execute(STACK_TIMELINE_SQL).fetchall())
+    matched = target_jobs.forecast_vs_target(spark, odd, 4).select("region", "month", "target")
+    assert bag(matched.collect()) == bag(con.execute(FORECAST_VS_TARGET_TIMELINE_SQL).fetchall())
