@@ -323,3 +323,25 @@ def test_manifest_counts_match_python(spark, odd):
         bad = sum(s in ("bad_fields", "bad_value") for s in st_)
         assert (r.lines, r.data_lines, r.bad_lines) == (len(st_), data, bad)
         assert r.accepted == ("header_ok" in st_ and bad == 0)
+
+
+def test_loaded_sales_rows_match_python(spark, odd):
+    from decimal import Decimal
+
+    lines = tables.landing_lines(spark, odd)
+    rows = lines.collect()
+    statuses = statuses_in_python(rows)
+    files = {}
+    for (path, _), status in statuses.items():
+        files.setdefault(path, []).append(status)
+    accepted = {p for p, st_ in files.items() if p.split("/")[1] == "sales" and "header_ok" in st_
+                and not any(s in ("bad_fields", "bad_value") for s in st_)}
+    want = set()
+    for r in rows:
+        if r.file_path in accepted and statuses[(r.file_path, r.line_no)] == "ok":
+            f = split_in_python(r.line.rstrip("\r"))
+            month = dt.date.fromisoformat(f[0]) if f[0] else None
+            money = [Decimal(v).quantize(Decimal("0.01")) if v else None for v in f[2:]]
+            want.add((r.file_path, r.line_no, month, f[1] or None, *money))
+    got = landing.load_files(lines, landing.SALES).rows.drop("landed_at").collect()
+    assert {tuple(r) for r in got} == want

@@ -113,3 +113,28 @@ def test_region_name_collisions(spark):
     c = spark.createDataFrame([("\u00cele Sud",), ("I\u0302le Sud",)], "region string")
     assert ops.region_name_collisions(c).count() == 2
 
+
+
+def test_region_name_collisions_match_python(spark, odd):
+    import collections
+    import re
+    import unicodedata
+
+    from plancast.sources import tables
+
+    counts = collections.Counter()
+    for name in ("monthly_sales", "store_shares", "target_edits"):
+        for r in tables.read_table(spark, odd, name).select("region").collect():
+            if r.region is not None:
+                counts[r.region] += 1
+
+    def canon(v):
+        t = unicodedata.normalize("NFKC", v).casefold().strip()
+        return re.sub(r" ?/ ?", "/", re.sub(r"\s+", " ", t))
+
+    groups = collections.defaultdict(list)
+    for value in counts:
+        groups[canon(value)].append(value)
+    want = {(c, v, counts[v]) for c, vs in groups.items() if len(vs) > 1 for v in vs}
+    got = {tuple(r) for r in jobs.region_name_collisions(spark, odd).collect()}
+    assert got == want and want
