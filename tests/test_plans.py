@@ -63,3 +63,24 @@ def test_region_read_prunes_to_its_bucket(spark, small, tmp_path):
 def test_columns_are_pruned_at_the_scan(spark, small):
     text = plan_text(revenue.region_revenue(spark, small))
     assert "ReadSchema: struct<region:string,gross_sale:decimal(18,2),sales_cost:decimal(18,2)>" in text
+
+
+def _first_parent_operator(text: str, scan_marker: str, operators: tuple[str, ...]) -> str:
+    """Walk up the physical plan tree from the first scan line holding
+    ``scan_marker`` and return the first ancestor operator found."""
+    lines = text.split("== Physical Plan ==")[1].splitlines()
+    idx = next(i for i, line in enumerate(lines) if "FileScan" in line and scan_marker in line)
+    depth = len(lines[idx]) - len(lines[idx].lstrip(" :|+-"))
+    for line in reversed(lines[:idx]):
+        d = len(line) - len(line.lstrip(" :|+-"))
+        if d < depth:
+            depth = d
+            for op in operators:
+                if op in line:
+                    return op
+    return ""
+
+
+def test_store_table_is_aggregated_before_any_join_in_viewport(spark, small):
+    text = plan_text(stores.region_viewport(spark, small))
+    assert _first_parent_operator(text, "store_shares", ("HashAggregate", "Join")) == "HashAggregate"
