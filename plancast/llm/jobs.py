@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import byte_bpe, secret_scan, token_counts, toxicity
+from plancast.llm import byte_bpe, secret_scan, token_counts, toxicity, url_filter
 from plancast.session import fresh_folder
 
 #: Folds of the labelled documents; one of them never reaches a fit.
@@ -73,3 +73,19 @@ def document_byte_tokens(spark: SparkSession, folder: str, ranks: str | None = N
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), byte_bpe.ids_digest("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+#: Hosts and paths whose verdict is settled.
+URL_RULES = [
+    url_filter.UrlRule("org/", True),
+    url_filter.UrlRule("example.org/es/", False),
+    url_filter.UrlRule("example.org/en/1", False),
+    url_filter.UrlRule("com/fr/", True),
+    url_filter.UrlRule("com/de/", False),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url judged by the rules or else by the language model."""
+    judged = url_filter.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
