@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import byte_bpe, secret_scan, token_counts, toxicity, url_filter
+from plancast.llm import byte_bpe, jaccard_join, secret_scan, token_counts, toxicity, url_filter
 from plancast.session import fresh_folder
 
 #: Folds of the labelled documents; one of them never reaches a fit.
@@ -89,3 +89,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's url judged by the rules or else by the language model."""
     judged = url_filter.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return jaccard_join.linked_texts(table(spark, folder, "documents"))
