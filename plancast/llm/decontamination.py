@@ -85,9 +85,9 @@ class Index:
 
 
 def window_length(n: int) -> int:
-    """The length of the windows that find items of ``n`` words, on a ladder of steps of about a tenth."""
+    """The length of the windows that find items of ``n`` words, on a ladder of steps of about a sixth."""
     most, length = min(LONGEST, max(n * 4 // 5, n - STRIDE + 1 if n < 5 * STRIDE else 1, 1)), 1
-    while (longer := max(length + 1, length * 11 // 10)) <= most:
+    while (longer := max(length + 1, length * 7 // 6)) <= most:
         length = longer
     return length
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import byte_bpe, jaccard_join, secret_scan, token_counts, toxicity, url_filter
+from plancast.llm import byte_bpe, decontamination, jaccard_join, main_text, nearest, secret_scan, token_counts, toxicity, url_filter
 from plancast.session import fresh_folder
 
 #: Folds of the labelled documents; one of them never reaches a fit.
@@ -94,3 +94,23 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return jaccard_join.linked_texts(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages")
+    model = main_text.train(main_text.sample_words(pages))
+    return main_text.extract(pages, model).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The ``k`` nearest embeddings of every vector whose number ``every`` divides."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.search(vectors, vectors.where(F.col("vec_id") % every == 0), k, "vec_id", "embedding")
