@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import byte_bpe, decontamination, jaccard_join, main_text, nearest, secret_scan, token_counts, toxicity, url_filter
+from plancast.llm import byte_bpe, decontamination, jaccard_join, license_scan, main_text, nearest, secret_scan, token_counts, toxicity, url_filter
 from plancast.session import fresh_folder
 
 #: Folds of the labelled documents; one of them never reaches a fit.
@@ -63,10 +63,15 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | Non
     )
 
 
+def byte_ranks(path: str | None = None) -> bytes:
+    """The content of a rank file; without a path, of the multilingual one in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
 def document_byte_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Every document encoded to byte-level tokens and decoded again, as digests."""
-    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
-        content = f.read()
+    content = byte_ranks(ranks)
     docs = table(spark, folder, "documents").select("doc_id", "text")
     decoded = byte_bpe.decode(byte_bpe.encode(docs, content).drop("text"), content)
     return decoded.select(
@@ -114,3 +119,21 @@ def nearest_embeddings(spark: SparkSession, folder: str, every: int = 20, k: int
     """The ``k`` nearest embeddings of every vector whose number ``every`` divides."""
     vectors = table(spark, folder, "embeddings")
     return nearest.search(vectors, vectors.where(F.col("vec_id") % every == 0), k, "vec_id", "embedding")
+
+
+#: Short notices by which works name their licence.
+LICENSE_NOTICES = [
+    ("MIT", "Released under the MIT License."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+]
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    templates = spark.createDataFrame(LICENSE_NOTICES, "license string, template string")
+    return license_scan.scan(table(spark, folder, "documents"), templates)

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from plancast.llm.storage import written
 
 #: Vectors that centroids are fitted on, at most, and vectors in a list, about.
-SAMPLE, LIST = 50_000, 200
+SAMPLE, LIST = 50_000, 400
 #: A centroid's links in the graph, and centroids that a search keeps.
-LINKS, BEAM = 16, 32
+LINKS, BEAM = 16, 64
 #: A vector is filed under up to COPIES centroids within this ratio of its smallest distance.
-COPIES, COPY_RATIO = 4, 1.06
+COPIES, COPY_RATIO = 8, 1.1
 #: A query reads the lists within this ratio of its smallest distance, but at least so many.
-READ_RATIO, LEAST_LISTS = 1.25, 12
+READ_RATIO, LEAST_LISTS = 1.15, 48
 #: Larger lists, and larger sets of queries for one list, are dealt to several tasks.
 VECTORS_PER_TASK, QUERIES_PER_TASK = 20_000, 2_000
 

@@ -103,6 +103,27 @@ def scan_new(versions: DataFrame, ledger: DataFrame, path: str, text: str, rules
     return with_batch_columns(packed, "_scan", [LEDGER["findings"]], make).select(LEDGER.names)
 
 
+def addressed(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with the address of its text, a null text counting as empty."""
+    return df.withColumn("blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+
+
+def findings(versions: DataFrame, ledger: str, path: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """Bring the ledger up to date with ``versions`` and return all blobs with findings: ``_blob`` and ``_found``."""
+    spark = versions.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(ledger)
+    known = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    before = spark.read.schema(LEDGER).parquet(ledger) if known else spark.createDataFrame([], LEDGER)
+    scan_new(versions.select(path, text, "blob"), before, path, text, rules).write.mode("append").parquet(ledger)
+    rank = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.version, i)])
+    one = F.struct(F.col("f.start").alias("start"), rank[F.col("f.version")].alias("rank"), F.col("f.kind").alias("kind"), F.col("f.end").alias("end"))
+    return (
+        spark.read.schema(LEDGER).parquet(ledger).select("blob", F.explode("findings").alias("f"))
+        .where(F.col("f.version").isin(*[r.version for r in rules]))
+        .groupBy(F.col("blob").alias("_blob")).agg(F.array_sort(F.collect_set(one)).alias("_found"))
+    )
+
+
 def scan(
     df: DataFrame, ledger: str, path: str, text: str = "text", out: str = "findings", rules: tuple[Rule, ...] = RULES
 ) -> DataFrame:
@@ -113,27 +134,32 @@ def scan(
     Rows of ``df`` are kept as they are, repeated ones too, and other columns
     pass through.
     """
-    spark = df.sparkSession
-    versions = df.withColumn("blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    folder = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    known = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-    before = spark.read.schema(LEDGER).parquet(ledger) if known else spark.createDataFrame([], LEDGER)
-    scan_new(versions.select(path, text, "blob"), before, path, text, rules).write.mode("append").parquet(ledger)
-    order = {r.version: i for i, r in enumerate(rules)}
-    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    found = (
-        spark.read.schema(LEDGER).parquet(ledger).select("blob", F.explode("findings").alias("f"))
-        .where(F.col("f.version").isin(*order)).groupBy(F.col("blob").alias("_blob"))
-        .agg(F.collect_set(F.struct(F.col("f.start").alias("start"), rank[F.col("f.version")].alias("rank"),
-                                    F.col("f.kind").alias("kind"), F.col("f.end").alias("end"))).alias("_found"))
-    )
-    listed = F.transform(F.array_sort("_found"), lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
+    versions = addressed(df, text)
+    found = findings(versions, ledger, path, text, rules)
+    listed = F.transform("_found", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
     kept = [c for c in df.columns if c.lower() not in (text.lower(), out.lower())]
     empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    return (
-        versions.select(*kept, F.col("blob").alias("_address")).join(found, F.col("_address") == F.col("_blob"), "left")
-        .select(*kept, F.coalesce(listed, empty).alias(out))
-    )
+    rows = versions.select(*kept, F.col("blob").alias("_address"))
+    return rows.join(found, F.col("_address") == F.col("_blob"), "left").select(*kept, F.coalesce(listed, empty).alias(out))
+
+
+def masked(
+    df: DataFrame, ledger: str, path: str, text: str = "text", mask: str = "[SECRET]", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """``df`` with every secret in ``text`` replaced by ``mask``; overlapping findings get one.
+
+    Null texts stay null; all rows and columns stay.
+    """
+    versions = addressed(df, text)
+    found = findings(versions, ledger, path, text, rules).withColumnRenamed("_blob", "_address")
+    piece = lambda begin, end: F.substr(F.col(text), begin + 1, end - begin)
+    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+    step = lambda s, f: F.struct(
+        F.when(f["start"] >= s["at"], F.concat(s["done"], piece(s["at"], f["start"]), F.lit(mask))).otherwise(s["done"]).alias("done"),
+        F.greatest(s["at"], f["end"]).alias("at"))
+    clean = F.aggregate("_found", start, step, lambda s: F.concat(s["done"], F.substr(F.col(text), s["at"] + 1)))
+    joined = versions.join(found, F.col("blob") == F.col("_address"), "left")
+    return joined.select(*[F.when(F.col("_found").isNull(), F.col(text)).otherwise(clean).alias(text) if c == text else c for c in df.columns])
 
 
 def spelled(findings) -> Column:
