@@ -109,10 +109,12 @@ def may_link(a: str, b: str) -> Column:
     )
 
 
-def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, common: np.ndarray) -> DataFrame:
-    """The pairs (a, b) of sets whose similarity reaches the threshold."""
+def texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, common: np.ndarray, known: DataFrame | None = None) -> DataFrame:
+    """The text and the first tokens in the second order of each set in ``pairs``; those in ``known`` are not read again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(wanted, "node").select("node", "id")
+    if known is not None:
+        wanted = wanted.join(known.select("node"), "node", "left_anti")
+    wanted = written(nodes.join(wanted, "node").select("node", "id"), "wanted")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,25 +122,35 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, common: np.nda
             other = [(first_tokens(s, common, 3) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array([set_number(s) for s in sets], pa.int64()), pa.array(other, pa.list_(pa.int32())),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "found", "other", "tokens"])
+                 batch.column("text")], names=["node", "found", "other", "text"])
 
-    texts = docs.join(wanted.hint("shuffle_hash"), "id").select("node", "text")
-    sets = written(
-        texts.mapInArrow(read, "node long, found long, other array<int>, tokens binary")
-        .where("node = found").dropDuplicates(["node"]).drop("found"), "sets")
+    texts = docs.join(wanted, "id").select("node", "text").mapInArrow(read, "node long, found long, other array<int>, text string")
+    found = written(texts.where("node = found").drop("found"), "texts")
+    return found if known is None else known.unionByName(found)
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose similarity reaches the threshold, both orders having let them pass."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda node, name: sets.select(F.col("node").alias(node), F.col("other").alias(f"other_{name}"), F.col("tokens").alias(name))
-    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(F.arrays_overlap("other_x", "other_y"))
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+            for i in range(0, len(batch), 500):
+                part = batch.slice(i, 500)
+                keep = []
+                for x, y in zip(*(shingle_sets(part.column(c).to_pylist()) for c in ("x", "y"))):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    first = texts.select("node", "other")
+    passed = (
+        pairs.join(first.select(F.col("node").alias("a"), F.col("other").alias("p")), "a")
+        .join(first.select(F.col("node").alias("b"), F.col("other").alias("q")), "b")
+        .where(F.arrays_overlap("p", "q")).select("a", "b").distinct()
+    )
+    side = lambda node, name: texts.select(F.col("node").alias(node), F.col("text").alias(name))
+    both = written(passed, "passed").join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+    return both.mapInArrow(compare, "a long, b long").distinct()
 
 
 def linked_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,7 +178,9 @@ def linked_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         stars.join(slim.alias("p"), F.col("a") == F.col("p.node")).join(slim.alias("q"), F.col("b") == F.col("q.node"))
         .where(may_link("p", "q")).select("a", "b")
     )
-    links = written(verified(written(near, "pairs"), docs, nodes, common), "links")
+    near = written(near, "pairs")
+    texts = texts_of(near, docs, nodes, common)
+    links = written(verified(near, texts), "links")
 
     roots = components(links)
     placed = (
@@ -179,7 +193,8 @@ def linked_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                              & (F.col("p.root") != F.col("q.root")) & may_link("p", "q"))
         .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
     )
-    found = written(verified(written(more, "pairs"), docs, nodes, common), "links")
+    more = written(more, "pairs")
+    found = written(verified(more, texts_of(more, docs, nodes, common, texts)), "links")
 
     roots = components(links.unionByName(found))
     owned = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
