@@ -99,7 +99,8 @@ def series_region(series: Column | str) -> Column:
     trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
     parsed = F.try_parse_json(trimmed)
     is_text = (
-        trimmed.startswith('"') & parsed.isNotNull() & (F.schema_of_variant(parsed) == F.lit("STRING"))
+        # the parser ignores what follows the closing quote, so the form is checked here
+        trimmed.rlike(r'^"(?:[^"\\]++|\\.)*+"\z') & parsed.isNotNull() & (F.schema_of_variant(parsed) == F.lit("STRING"))
     )
     return F.when(is_text, F.variant_get(parsed, "$", "string")).otherwise(raw)
 

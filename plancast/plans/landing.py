@@ -14,7 +14,7 @@ from plancast.operators import revenue as ops
 from plancast.operators import targets as tg
 from plancast.sources import landing, models, tables, warehouse
 from plancast.sources.targets_table import TargetsTable
-from plancast.session import job_folder, materialise, work_root
+from plancast.session import fresh_folder, job_folder, materialise, work_root
 
 SALES_TABLE = "plancast_sales"
 STORES_TABLE = "plancast_stores"
@@ -62,19 +62,25 @@ def create_table_from_schema(
 
 
 def _load(spark: SparkSession, folder: str, kind: landing.FileKind, name: str) -> DataFrame:
-    """Replace ``name`` with an empty table, load every accepted file of the
-    kind into it (with file_path and line_no), and record rejected files with
-    their reason.  Returns the loaded rows."""
+    """Append the rows of every accepted file of the kind to table ``name``
+    (with file_path and line_no), and record rejected files with their reason.
+    The table is made if it is missing; files that it holds already are not
+    added again.  Returns the rows of all accepted files."""
     status = landing.line_status(lines(spark, folder).where(landing.file_kind("file_path") == kind.name))
     result = landing.load_from_status(materialise(status), kind)
     schema = T.StructType(
         [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType())]
         + list(kind_schema(kind).fields)
     )
-    warehouse.create_table(spark, name, schema)
-    warehouse.append_table(spark, name, result.rows.drop("landed_at"))
+    staged = fresh_folder(spark, f"load-{name}")
+    result.rows.select(*schema.names).write.parquet(staged)
+    rows = spark.read.schema(schema).parquet(staged)
+    if not spark.catalog.tableExists(name):
+        warehouse.create_table(spark, name, schema)
+    held = materialise(spark.table(name).select("file_path").distinct())
+    warehouse.append_table(spark, name, rows.join(held, "file_path", "left_anti"))
     result.rejected.write.mode("overwrite").parquet(job_folder(spark, f"rejected_files/{name}"))
-    return spark.table(name)
+    return rows
 
 
 def load_sales_files(spark: SparkSession, folder: str, name: str = "plancast_sales_files") -> DataFrame:

@@ -12,7 +12,7 @@ from plancast.session import fresh_folder
 from plancast.sources import landing, tables
 from plancast.sources.targets_table import TargetsTable
 from plancast.streaming.edits import EditReplay, run_replay
-from plancast.streaming.ingest import FileIngest, run_ingest, source_stream
+from plancast.streaming.ingest import FileIngest, run_ingest, table_stream
 
 SALES_COLUMNS = ["file_path", "line_no", "landed_at", *landing.SALES.columns]
 STORE_COLUMNS = ["file_path", "line_no", "landed_at", *landing.STORES.columns]
@@ -21,7 +21,7 @@ STORE_COLUMNS = ["file_path", "line_no", "landed_at", *landing.STORES.columns]
 def _ingest(spark: SparkSession, folder: str, kind: landing.FileKind, base: str | None, revenue: bool) -> FileIngest:
     base = base or fresh_folder(spark, f"{kind.name}-stream")
     sink = FileIngest(spark, kind, base, monthly_revenue=revenue)
-    stream = source_stream(spark, folder, "landing_lines", "landing_lines.parquet").where(
+    stream = table_stream(spark, folder, "landing_lines").where(
         landing.file_kind("file_path") == kind.name
     )
     run_ingest(spark, stream, sink, f"{base}/checkpoint")
@@ -53,6 +53,6 @@ def target_edit_replay(spark: SparkSession, folder: str, base: str | None = None
         current.replace_all(seeded.read(), reads_self=False)
     sink = EditReplay(spark, seeded, current, base)
     run_replay(
-        spark, source_stream(spark, folder, "target_edits", "target_edits.parquet"), sink, f"{base}/checkpoint"
+        spark, table_stream(spark, folder, "target_edits"), sink, f"{base}/checkpoint"
     )
     return current.read()

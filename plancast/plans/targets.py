@@ -24,6 +24,16 @@ def seeded_table(spark: SparkSession, sales: DataFrame, path: str | None = None)
     return table
 
 
+def saved_rows(spark: SparkSession, sales: DataFrame, path: str | None) -> DataFrame:
+    """The targets table saved at ``path``; without a path, the seed rows of ``sales``."""
+    if path is None:
+        return tg.seed_rows(sales)
+    table = TargetsTable.open(spark, path)
+    if table is None:
+        raise ValueError(f"no targets table at {path}")
+    return table.read()
+
+
 def seed_targets(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Replace the targets table (default: the application's ``targets``
     table) with every region's future targets; earlier edits are gone."""
@@ -31,9 +41,13 @@ def seed_targets(spark: SparkSession, folder: str, path: str | None = None) -> D
     return table.read()
 
 
-def read_targets(spark: SparkSession, folder: str, region: str = "Metro/Central") -> DataFrame:
-    table = seeded_table(spark, tables.monthly_sales(spark, folder))
-    return tg.read_region(table.read(region), region)
+def read_targets(
+    spark: SparkSession, folder: str, region: str = "Metro/Central", path: str | None = None
+) -> DataFrame:
+    """One region's editable targets, from the table saved at ``path`` or else as seeded."""
+    if path is not None and (table := TargetsTable.open(spark, path)):
+        return tg.read_region(table.read(region), region)
+    return tg.read_region(saved_rows(spark, tables.monthly_sales(spark, folder), path), region)
 
 
 def next_targets(
@@ -71,27 +85,30 @@ def _verdict(spark: SparkSession, edits: DataFrame, save_id: int):
     return row
 
 
-def apply_target_edits(spark: SparkSession, folder: str, save_id: int | None = None) -> DataFrame:
+def apply_target_edits(
+    spark: SparkSession, folder: str, save_id: int | None = None, path: str | None = None
+) -> DataFrame:
     """The target rows of one save's region after applying it (default: the
-    latest valid save); no rows when the save is rejected, whose reason is
-    reported."""
+    latest valid save) to the table saved at ``path`` or else to the seed; no
+    rows when the save is rejected, whose reason is reported."""
     sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
     if save_id is None:
         save_id = latest_accepted_save(edits)
-    table = seeded_table(spark, sales)
+    rows = saved_rows(spark, sales, path)
     if save_id is None:
-        return table.read().limit(0)
+        return rows.limit(0)
     _verdict(spark, edits, save_id)
-    return tg.apply_save(table.read(), edits, save_id)
+    return tg.apply_save(rows, edits, save_id)
 
 
 def save_targets(spark: SparkSession, folder: str, save_id: int | None = None, path: str | None = None) -> DataFrame:
     """Apply one save and write it back over its region's partition only; a
-    rejected save changes nothing.  Returns the whole table read back."""
+    rejected save changes nothing.  A table that ``path`` holds already keeps its
+    earlier saves; otherwise it is seeded first.  Returns the whole table."""
     sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
     if save_id is None:
         save_id = latest_accepted_save(edits)
-    table = seeded_table(spark, sales, path)
+    table = (TargetsTable.open(spark, path) if path else None) or seeded_table(spark, sales, path)
     verdict = None if save_id is None else _verdict(spark, edits, save_id)
     if verdict is None or verdict["reason"] is not None:
         return table.read()
@@ -140,13 +157,22 @@ def host_forecast_vs_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_outlook(
-    spark: SparkSession, folder: str, region: str | None = None, h: int = DEFAULT_HORIZON
+    spark: SparkSession, folder: str, region: str | None = None, h: int = DEFAULT_HORIZON,
+    path: str | None = None, model: DataFrame | None = None,
 ) -> DataFrame:
     """History against the loaded plan, then the forecast against the
-    edited targets' next ``h`` rows; all regions when ``region`` is None."""
+    edited targets' next ``h`` rows; all regions when ``region`` is None.
+
+    Targets come from the table saved at ``path``, or else from the seed and all
+    accepted saves.  With a stored ``model`` nothing is fitted."""
     sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
     rev = ops.revenue_view(sales)
     history = ops.actual_vs_target(rev, ops.target_plan(sales), region)
-    forecast = fc.forecast_predict(fc.forecast_fit(fc.observations(ops.region_filter(rev, region))), h)
-    upcoming = tg.next_targets(current_targets(sales, edits), h, region)
+    if model is None:
+        model = fc.forecast_fit(fc.observations(ops.region_filter(rev, region)))
+    elif region is not None:
+        model = model.where(F.col("series") == F.lit(region))
+    forecast = fc.forecast_predict(model, h)
+    current = current_targets(sales, edits) if path is None else saved_rows(spark, sales, path)
+    upcoming = tg.next_targets(current, h, region)
     return outlook.region_outlook(history, forecast, upcoming, region)

@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plancast.session import fresh_folder
 from plancast.sources import warehouse
 from plancast.sources.landing import FileKind
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": ""}
+CSV_OPTIONS = {
+    "header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": "",
+    # quotes are doubled, as CSV has it, and white space belongs to the value
+    "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, folder: str, kind: FileKind) -> str:
@@ -62,7 +67,10 @@ def read_csv(spark: SparkSession, paths: Sequence[str], kind: FileKind) -> DataF
 
 def load_csv(spark: SparkSession, paths: Sequence[str], kind: FileKind, table: str) -> DataFrame:
     """Create or replace ``table`` with the inferred schema, then load the
-    files into it, so a second run gives the same table."""
+    files into it, so a second run gives the same table.  The files are read
+    and checked in full first: a failed load leaves the old table."""
     schema = infer_schema(spark, paths, kind)
+    staged = fresh_folder(spark, "csv-load")
+    read_csv(spark, paths, kind).write.parquet(staged)
     warehouse.create_table(spark, table, schema)
-    return warehouse.append_table(spark, table, read_csv(spark, paths, kind))
+    return warehouse.append_table(spark, table, spark.read.parquet(staged))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # One CSV field, preceded by its comma: a quoted field (doubled quotes inside)
 # that ends at a comma or the end of the line, or any run of non-commas.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"\z'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 
 # Value forms; \z (not $) so a trailing line-terminator character never passes.
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

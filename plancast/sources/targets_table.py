@@ -72,11 +72,31 @@ class TargetsTable:
             staged.withColumn("region_bucket", region_bucket(F.col("region"), self.buckets))
             .repartition("region_bucket")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("region_bucket")
             .parquet(self.path)
         )
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self._layout)
         return self.read()
 
+    @property
+    def _layout(self) -> str:
+        """Where the bucket count is kept; readers of the table skip names with an underscore."""
+        return f"{self.path}/_layout"
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, buckets: int | None = None) -> TargetsTable | None:
+        """The table at ``path`` with the bucket count that it was written with, or
+        None if there is none; fails if ``buckets`` is given and another."""
+        table = cls(spark, path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(table._layout)
+        if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            return None
+        table.buckets = spark.read.schema("buckets int").parquet(table._layout).first()[0]
+        if buckets is not None and buckets != table.buckets:
+            raise ValueError(f"{path} has {table.buckets} region buckets, not {buckets}")
+        return table
+
     def replace_region(self, region: str, rows: DataFrame) -> DataFrame:
         """Replace one region's rows with ``rows`` (rows of other regions are
         ignored); other regions keep their rows.  An empty ``rows`` clears
