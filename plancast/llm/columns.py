@@ -10,6 +10,18 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 
+#: Bytes of a batch that are worked on at once.
+PART_BYTES = 8 << 20
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that a part holds about PART_BYTES; a larger row stays whole."""
+    for batch in batches:
+        rows = max(1, len(batch) * PART_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def with_batch_columns(
     df: DataFrame,
     source: str,
@@ -30,7 +42,7 @@ def with_batch_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in parts(batches):
             added = compute(batch.column(source))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(n) for n in names] + [a.cast(t) for a, t in zip(added, types)],

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plancast.llm.columns import parts
 from plancast.llm.pretokens import slices
 from plancast.llm.shingles import SIZE, SPACE, joined, word_hashes
 
@@ -204,7 +205,7 @@ def leaks(
 
         def run(batches: Iterator[pa.RecordBatch], numbers=numbers, texts=texts) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(texts)
-            for batch in batches:
+            for batch in parts(batches):
                 keys = batch.column("key")
                 found = matcher.find([t or "" for t in batch.column("text").to_pylist()])
                 at, what, score, first = zip(*found) if found else ([], [], [], [])

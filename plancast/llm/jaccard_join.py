@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.llm.columns import parts
 from plancast.llm.components import components
 from plancast.llm.shingles import mixed, shingle_sets
-from plancast.llm.storage import written
+from plancast.llm.storage import small, written
 
 #: Least similarity, in percent.
 PERCENT = 80
@@ -68,7 +69,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     """For each document its set's number, size and sketch; further rows hold tokens common in a batch, with counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()])
             marks = np.array([sketch(s) for s in sets]).reshape(len(sets), len(SKETCHES))
             columns = [batch.column("id").cast(pa.int64()), pa.array([set_number(s) for s in sets]), pa.array([len(s) for s in sets], pa.int64())]
@@ -89,7 +90,7 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """Each distinct set's first tokens in the first order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()])
             own = {set_number(s): first_tokens(s, common, 2) for s in sets if len(s)}
             if own:
@@ -117,14 +118,14 @@ def texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, common: np.nda
     wanted = written(nodes.join(wanted, "node").select("node", "id"), "wanted")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()])
             other = [(first_tokens(s, common, 3) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array([set_number(s) for s in sets], pa.int64()), pa.array(other, pa.list_(pa.int32())),
                  batch.column("text")], names=["node", "found", "other", "text"])
 
-    texts = docs.join(wanted, "id").select("node", "text").mapInArrow(read, "node long, found long, other array<int>, text string")
+    texts = docs.join(small(wanted), "id").select("node", "text").mapInArrow(read, "node long, found long, other array<int>, text string")
     found = written(texts.where("node = found").drop("found"), "texts")
     return found if known is None else known.unionByName(found)
 
@@ -148,8 +149,9 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .join(first.select(F.col("node").alias("b"), F.col("other").alias("q")), "b")
         .where(F.arrays_overlap("p", "q")).select("a", "b").distinct()
     )
-    side = lambda node, name: texts.select(F.col("node").alias(node), F.col("text").alias(name))
-    both = written(passed, "passed").join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+    passed = small(written(passed, "passed"))
+    side = lambda node, name: texts.select(F.col("node").alias(node), F.col("text").alias(name)).join(passed, node)
+    both = side("a", "x").join(side("b", "y"), ["a", "b"]).select("a", "b", "x", "y")
     return both.mapInArrow(compare, "a long, b long").distinct()
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plancast.llm.columns import with_batch_columns
+from plancast.llm.storage import small, written
 
 
 @dataclass(frozen=True)
@@ -79,12 +80,20 @@ def scan_new(versions: DataFrame, ledger: DataFrame, path: str, text: str, rules
     """
     wanted = F.array(*[F.lit(r.version) for r in rules])
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("_seen"))
+    places = written(versions.select(F.col(path).alias("_path"), "blob"), "blobs")
+    firsts = places.groupBy("blob").agg(F.min("_path").alias("_path"))
     todo = (
-        versions.groupBy("blob").agg(F.min(path).alias("_path")).join(seen, "blob", "left")
+        firsts.join(seen, "blob", "left")
         .withColumn("versions", F.array_except(wanted, F.coalesce("_seen", F.array().cast("array<string>"))))
         .where(F.size("versions") > 0).select(F.col("blob").alias("_blob"), "_path", "versions")
     )
-    blobs = versions.join(todo.hint("shuffle_hash"), F.col(path).eqNullSafe(F.col("_path")) & (F.col("blob") == F.col("_blob")))
+    if ledger.isEmpty():
+        # all blobs are new: leaving out the other paths of each moves no text while these are few
+        others = places.join(firsts.withColumnRenamed("_path", "_first"), "blob").where("_path != _first").select(F.col("blob").alias("_blob"), "_path")
+        same = F.col(path).eqNullSafe(F.col("_path")) & (F.col("blob") == F.col("_blob"))
+        blobs = versions.join(small(written(others, "other-paths")), same, "left_anti").withColumn("versions", wanted)
+    else:
+        blobs = versions.join(small(written(todo, "blobs-to-scan")), F.col(path).eqNullSafe(F.col("_path")) & (F.col("blob") == F.col("_blob")))
 
     def make():
         ready = [(r, r.compiled()) for r in rules]
@@ -158,7 +167,7 @@ def masked(
         F.when(f["start"] >= s["at"], F.concat(s["done"], piece(s["at"], f["start"]), F.lit(mask))).otherwise(s["done"]).alias("done"),
         F.greatest(s["at"], f["end"]).alias("at"))
     clean = F.aggregate("_found", start, step, lambda s: F.concat(s["done"], F.substr(F.col(text), s["at"] + 1)))
-    joined = versions.join(found, F.col("blob") == F.col("_address"), "left")
+    joined = versions.join(small(written(found, "findings")), F.col("blob") == F.col("_address"), "left")
     return joined.select(*[F.when(F.col("_found").isNull(), F.col(text)).otherwise(clean).alias(text) if c == text else c for c in df.columns])
 
 

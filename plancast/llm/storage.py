@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plancast.session import fresh_folder
 
 
+#: Rows of a few numbers or short lists that every task can hold.
+FEW = 500_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df``, to be sent to every task if it has at most FEW rows; else joins shuffle it.
+
+    ``df`` is counted, so it should be written first.
+    """
+    return F.broadcast(df) if df.limit(FEW + 1).count() <= FEW else df
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as Parquet files in a new folder under ``spark.checkpoint.dir``.
 
