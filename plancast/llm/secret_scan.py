@@ -76,7 +76,7 @@ def scan_new(versions: DataFrame, ledger: DataFrame, path: str, text: str, rules
     """Ledger rows for the blobs that some of the rules have not seen.
 
     ``versions`` has columns ``path``, ``text`` and ``blob``.  Of the paths that
-    hold a blob, the smallest one's text is scanned.
+    hold a blob, the smallest one's text is scanned (each time, if its row repeats).
     """
     wanted = F.array(*[F.lit(r.version) for r in rules])
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("_seen"))
@@ -89,7 +89,7 @@ def scan_new(versions: DataFrame, ledger: DataFrame, path: str, text: str, rules
     )
     if ledger.isEmpty():
         # all blobs are new: leaving out the other paths of each moves no text while these are few
-        others = places.join(firsts.withColumnRenamed("_path", "_first"), "blob").where("_path != _first").select(F.col("blob").alias("_blob"), "_path")
+        others = places.join(firsts.withColumnRenamed("_path", "_first"), "blob").where("not _path <=> _first").select(F.col("blob").alias("_blob"), "_path")
         same = F.col(path).eqNullSafe(F.col("_path")) & (F.col("blob") == F.col("_blob"))
         blobs = versions.join(small(written(others, "other-paths")), same, "left_anti").withColumn("versions", wanted)
     else:
@@ -112,18 +112,18 @@ def scan_new(versions: DataFrame, ledger: DataFrame, path: str, text: str, rules
     return with_batch_columns(packed, "_scan", [LEDGER["findings"]], make).select(LEDGER.names)
 
 
-def addressed(df: DataFrame, text: str) -> DataFrame:
-    """``df`` with the address of its text, a null text counting as empty."""
-    return df.withColumn("blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+def address(text: str) -> Column:
+    """The address of a text, a null one counting as empty."""
+    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 
 
-def findings(versions: DataFrame, ledger: str, path: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """Bring the ledger up to date with ``versions`` and return all blobs with findings: ``_blob`` and ``_found``."""
-    spark = versions.sparkSession
+def findings(df: DataFrame, ledger: str, path: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """Bring the ledger up to date with the texts of ``df`` and return all blobs with findings: ``_blob`` and ``_found``."""
+    spark = df.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(ledger)
     known = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
     before = spark.read.schema(LEDGER).parquet(ledger) if known else spark.createDataFrame([], LEDGER)
-    scan_new(versions.select(path, text, "blob"), before, path, text, rules).write.mode("append").parquet(ledger)
+    scan_new(df.select(path, text, address(text).alias("blob")), before, path, text, rules).write.mode("append").parquet(ledger)
     rank = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.version, i)])
     one = F.struct(F.col("f.start").alias("start"), rank[F.col("f.version")].alias("rank"), F.col("f.kind").alias("kind"), F.col("f.end").alias("end"))
     return (
@@ -143,12 +143,11 @@ def scan(
     Rows of ``df`` are kept as they are, repeated ones too, and other columns
     pass through.
     """
-    versions = addressed(df, text)
-    found = findings(versions, ledger, path, text, rules)
+    found = findings(df, ledger, path, text, rules)
     listed = F.transform("_found", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
     kept = [c for c in df.columns if c.lower() not in (text.lower(), out.lower())]
     empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    rows = versions.select(*kept, F.col("blob").alias("_address"))
+    rows = df.select(*kept, address(text).alias("_address"))
     return rows.join(found, F.col("_address") == F.col("_blob"), "left").select(*kept, F.coalesce(listed, empty).alias(out))
 
 
@@ -159,15 +158,14 @@ def masked(
 
     Null texts stay null; all rows and columns stay.
     """
-    versions = addressed(df, text)
-    found = findings(versions, ledger, path, text, rules).withColumnRenamed("_blob", "_address")
+    found = findings(df, ledger, path, text, rules).withColumnRenamed("_blob", "_address")
     piece = lambda begin, end: F.substr(F.col(text), begin + 1, end - begin)
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     step = lambda s, f: F.struct(
         F.when(f["start"] >= s["at"], F.concat(s["done"], piece(s["at"], f["start"]), F.lit(mask))).otherwise(s["done"]).alias("done"),
         F.greatest(s["at"], f["end"]).alias("at"))
     clean = F.aggregate("_found", start, step, lambda s: F.concat(s["done"], F.substr(F.col(text), s["at"] + 1)))
-    joined = versions.join(small(written(found, "findings")), F.col("blob") == F.col("_address"), "left")
+    joined = df.join(small(written(found, "findings")), address(text) == F.col("_address"), "left")
     return joined.select(*[F.when(F.col("_found").isNull(), F.col(text)).otherwise(clean).alias(text) if c == text else c for c in df.columns])
 
 
