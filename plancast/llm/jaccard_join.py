@@ -31,6 +31,8 @@ PERCENT = 80
 #: Bits of the sketch that bounds how far two sets differ.
 SKETCH = 512
 SKETCHES = [f"s{i}" for i in range(SKETCH // 64)]
+#: Bits of the finer one, made only of sets that have a likely partner.
+FINE_SKETCH = 2048
 #: Tokens in so many texts of one batch count as common there; the most common ones get known to all tasks.
 COMMON_IN_BATCH, MAX_COMMON = 3, 1 << 18
 
@@ -42,9 +44,9 @@ def set_number(tokens: np.ndarray) -> int:
     return int((mixed(tokens, 1).sum(dtype=np.uint64) ^ np.uint64(len(tokens))).view(np.int64)) or 1
 
 
-def sketch(tokens: np.ndarray) -> np.ndarray:
+def sketch(tokens: np.ndarray, bits: int = SKETCH) -> np.ndarray:
     """Parity of the number of tokens in each cell of the hash space; sets differ in at least as many tokens as bits."""
-    odd = np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=SKETCH) & 1
+    odd = np.bincount((tokens >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -100,18 +102,24 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "token long, node long")
 
 
+def close(size_a: Column, size_b: Column, marks: list[tuple[Column, Column]]) -> Column:
+    """Whether two sketches allow the similarity: |A△B| is at most (100 - p) / (100 + p) of |A| + |B|."""
+    apart = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in marks), F.lit(0))
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (size_a + size_b)
+
+
 def may_link(a: str, b: str) -> Column:
-    """Whether sizes and sketches allow the similarity: |A△B| is at most (100 - p) / (100 + p) of |A| + |B|."""
+    """Whether sizes and sketches allow the similarity."""
     size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCHES), F.lit(0))
-    return (
-        (100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
-        & ((100 + PERCENT) * apart <= (100 - PERCENT) * (size_a + size_b))
-    )
+    marks = [(F.col(f"{a}.{s}"), F.col(f"{b}.{s}")) for s in SKETCHES]
+    return (100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)) & close(size_a, size_b, marks)
 
 
 def texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, common: np.ndarray, known: DataFrame | None = None) -> DataFrame:
-    """The text and the first tokens in the second order of each set in ``pairs``; those in ``known`` are not read again."""
+    """The text, size, finer sketch and first tokens in the second order of each set in ``pairs``.
+
+    Those in ``known`` are not read again.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     if known is not None:
         wanted = wanted.join(known.select("node"), "node", "left_anti")
@@ -122,10 +130,12 @@ def texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, common: np.nda
             sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()])
             other = [(first_tokens(s, common, 3) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([set_number(s) for s in sets], pa.int64()), pa.array(other, pa.list_(pa.int32())),
-                 batch.column("text")], names=["node", "found", "other", "text"])
+                [batch.column("node"), pa.array([set_number(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([sketch(s, FINE_SKETCH) for s in sets], pa.list_(pa.int64())), pa.array(other, pa.list_(pa.int32())),
+                 batch.column("text")], names=["node", "found", "n", "fine", "other", "text"])
 
-    texts = docs.join(small(wanted), "id").select("node", "text").mapInArrow(read, "node long, found long, other array<int>, text string")
+    texts = docs.join(small(wanted), "id").select("node", "text").mapInArrow(
+        read, "node long, found long, n long, fine array<long>, other array<int>, text string")
     found = written(texts.where("node = found").drop("found"), "texts")
     return found if known is None else known.unionByName(found)
 
@@ -143,11 +153,11 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    first = texts.select("node", "other")
+    sets = texts.select("node", "n", "fine", "other")
+    marks = [(F.get("p.fine", F.lit(i)), F.get("q.fine", F.lit(i))) for i in range(FINE_SKETCH // 64)]
     passed = (
-        pairs.join(first.select(F.col("node").alias("a"), F.col("other").alias("p")), "a")
-        .join(first.select(F.col("node").alias("b"), F.col("other").alias("q")), "b")
-        .where(F.arrays_overlap("p", "q")).select("a", "b").distinct()
+        pairs.join(sets.alias("p"), F.col("a") == F.col("p.node")).join(sets.alias("q"), F.col("b") == F.col("q.node"))
+        .where(close(F.col("p.n"), F.col("q.n"), marks) & F.arrays_overlap("p.other", "q.other")).select("a", "b").distinct()
     )
     passed = small(written(passed, "passed"))
     side = lambda node, name: texts.select(F.col("node").alias(node), F.col("text").alias(name)).join(passed, node)

@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from plancast.llm import decontamination, jaccard_join, license_scan
 
 DOCS = "doc_id long, text string, node string, score double"
@@ -102,3 +105,13 @@ def test_licences_are_found_where_a_window_holds_them(spark):
     assert found[1, "long"] == found[2, "short"] == 1 > found[3, "long"] >= 0.8
     assert license_scan.scan(df.where("doc_id < 0"), known).count() == 0
     assert license_scan.scan(df, known.where("license = 'none'")).count() == 0
+
+
+@pytest.mark.parametrize("bits", [jaccard_join.SKETCH, jaccard_join.FINE_SKETCH])
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_tokens(bits):
+    rng = np.random.default_rng(3)
+    for size, apart in [(1, 0), (5, 1), (400, 80), (400, 100), (5_000, 900)]:
+        tokens = np.unique(rng.integers(0, 2**64, size + apart, dtype=np.uint64))
+        a, b = jaccard_join.sketch(tokens, bits), jaccard_join.sketch(tokens[apart:], bits)
+        assert len(a) == bits // 64
+        assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= apart
