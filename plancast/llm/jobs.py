@@ -130,10 +130,31 @@ LICENSE_NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MIT", "Licensed under the MIT License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+]
+
+#: Passages that every copy of a licence's text or standard header holds.  Each is cut so that
+#: a relative (another version, the Lesser or Affero GPL, MIT-0) holds too little of it.
+LICENSE_PASSAGES = [
+    ("MIT", "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
+            "notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("Apache-2.0", '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 '
+                   "through 9 of this document."),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3 of the License"),
+    ("GPL-3.0", '0. Definitions. "This License" refers to version 3 of the GNU General Public License. "Copyright" also means copyright-like laws'),
+    ("CC-BY-4.0", 'terms and conditions of this Creative Commons Attribution 4.0 International Public License ("Public License")'),
+    ("CC-BY-NC-4.0", 'terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License ("Public License")'),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+                     "specific prior written permission"),
+    ("MPL-2.0", '"Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.'),
 ]
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence notices in every document."""
-    templates = spark.createDataFrame(LICENSE_NOTICES, "license string, template string")
+    """Licence texts, standard headers and notices in every document."""
+    templates = spark.createDataFrame(LICENSE_NOTICES + LICENSE_PASSAGES, "license string, template string")
     return license_scan.scan(table(spark, folder, "documents"), templates)

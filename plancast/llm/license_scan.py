@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 SIZE, BANDS, CONTAINED = 5, 32, 0.8
 #: Templates reach every task, so their number is checked.
 MAX_TEMPLATES = 5_000
+#: Punctuation where a word begins or ends, comment marks included; whitespace is spaces only.
+EDGES = r"(?<![^ ])[\p{P}\p{S}]++|(?<![\p{P}\p{S}])[\p{P}\p{S}]++(?![^ ])"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def shingles(text: Column) -> Column:
-    """The hashes of all runs of SIZE words of a text, in order."""
-    words = F.split(F.trim(F.translate(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "), UPPER, LOWER)), " +")
+    """The hashes of all runs of SIZE words of a text, in order; words have no punctuation at their edges."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    words = F.split(F.trim(F.translate(F.regexp_replace(spaced, EDGES, ""), UPPER, LOWER)), " +")
     runs = lambda w: F.transform(
         F.sequence(F.lit(0), F.size(w) - SIZE), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SIZE)]))
     # inside a lambda the words are split once, not once for each run

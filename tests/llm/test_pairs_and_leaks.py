@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from plancast.llm import decontamination, jaccard_join, license_scan
+from plancast.llm import decontamination, jaccard_join, jobs, license_scan
 
 DOCS = "doc_id long, text string, node string, score double"
 
@@ -107,6 +107,38 @@ def test_licences_are_found_where_a_window_holds_them(spark):
     assert license_scan.scan(df, known.where("license = 'none'")).count() == 0
 
 
+GPL_HEADER = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+def test_licence_texts_and_headers_but_not_those_of_relatives(spark, tmp_path):
+    texts = {
+        GPL_HEADER: {"GPL-3.0"},
+        GPL_HEADER.replace("version 3", "version 2"): set(),
+        GPL_HEADER.replace("GNU", "GNU Lesser"): set(),
+        GPL_HEADER.replace("GNU", "GNU Affero"): set(),
+        MIT_TEXT: {"MIT"},
+        MIT_TEXT.split(", subject to")[0] + ".": set(),
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except': {"Apache-2.0"},
+        MIT_TEXT + " plain words " * 50 + GPL_HEADER: {"MIT", "GPL-3.0"},
+    }
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_licenses(spark, str(tmp_path)).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
 @pytest.mark.parametrize("bits", [jaccard_join.SKETCH, jaccard_join.FINE_SKETCH])
 def test_sketches_never_differ_in_more_bits_than_the_sets_in_tokens(bits):
     rng = np.random.default_rng(3)
