@@ -46,7 +46,18 @@ ASSIGN = Rule(
 )
 ACCESS = Rule("access", "AKIA[A-Z0-9]+", least=18)
 HEX = Rule("hex", "[0-9a-f]+", least=16)
-PRIVATE_KEY = Rule("private_key", "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----")
+#: Marks around the lines of a key, as in quoted or commented text, and line ends, real or spelled out.
+MARK, LINE_END = r"""[\t "',>#*|]""", r"(?:\r?\n|(?:\\r)?\\n)"
+BETWEEN = f"(?:{MARK}|{LINE_END})"
+#: From the BEGIN line through the END line.  Without an END line, to the end of the base64 lines;
+#: the last of them may be short, and is then alone on its line or follows on the same one.
+PRIVATE_KEY = Rule(
+    "private_key",
+    "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    "(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{BETWEEN}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{BETWEEN}*+[A-Za-z0-9+/]{{20,}}+=*+)++"
+    rf"(?:{MARK}++[A-Za-z0-9+/]++=*+|{MARK}*+{LINE_END}{MARK}*+[A-Za-z0-9+/]++=*+(?={MARK}*+(?:[\r\n\\]|\Z)))?)?",
+)
 SIGNED_TOKEN = Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")
 #: In the order in which findings with the same start are listed.
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY, SIGNED_TOKEN)
