@@ -24,10 +24,16 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest number."""
-    classes = written(jaccard_join.linked_texts(docs), "classes")
-    copies = classes.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates the row with the smallest document number.
+
+    Rows may repeat a number or lack one: a row's place in its file tells it from the others.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    classes = written(jaccard_join.linked_texts(rows, "_row"), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    copies = written(classes.join(kept, "_row", "left_anti").select("_row"), "copies")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
