@@ -12,15 +12,12 @@ from plancast.llm import byte_bpe, decontamination, jaccard_join, jobs, secret_s
 from plancast.llm.storage import written
 from plancast.session import fresh_folder
 
-#: Documents from this toxicity score on are rejected.
-TOXIC = 0.5
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labels, does not reject."""
     labels = jobs.table(spark, tables, "labels").where(jobs.fold() != jobs.HELD_OUT)
     model = toxicity.fit_on(docs, labels, "doc_id")
-    return toxicity.score(docs, model, out="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    return toxicity.score(docs, model, out="_toxicity").where(F.col("_toxicity") < jobs.TOXIC).drop("_toxicity")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

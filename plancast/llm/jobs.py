@@ -12,6 +12,8 @@ from plancast.session import fresh_folder
 
 #: Folds of the labelled documents; one of them never reaches a fit.
 FOLDS, HELD_OUT = 4, 2
+#: Documents from this toxicity score on count as toxic.
+TOXIC = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,7 +26,7 @@ def fold(key: str = "doc_id"):
 
 
 
-def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = TOXIC) -> DataFrame:
     """Each document's toxicity score, from labels outside the held-out fold."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").where(fold() != HELD_OUT)

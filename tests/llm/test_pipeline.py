@@ -1,6 +1,9 @@
 """Stages of the corpus preparation."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from plancast.llm import jobs, toxicity
 
 
 def test_one_row_of_each_group_stays_whatever_its_number(spark, tmp_path):
@@ -10,3 +13,13 @@ def test_one_row_of_each_group_stays_whatever_its_number(spark, tmp_path):
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
     expected = [(3, text), (None, "a b c d e f g"), (3, "other words"), (None, None)]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_documents_that_count_as_toxic_are_rejected(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_on", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda df, model, text="text", out="score": df.withColumn(out, F.col(text).cast("double")))
+    spark.createDataFrame([(i, str(i / 10)) for i in range(10)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.reject_toxic(spark, jobs.table(spark, str(tmp_path), "documents"), str(tmp_path))
+    harmless = jobs.toxicity_scores(spark, str(tmp_path)).where("predicted = 0")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in harmless.collect())
