@@ -27,8 +27,8 @@ from plancast.llm.columns import with_batch_columns
 WORD = re.compile(r"[^\W\d_]+")
 #: Words in a window.
 WINDOW = 10
-#: A fit reads at most so many labelled texts of each class, and so much of each.
-MAX_TOXIC, MAX_ORDINARY, MAX_CHARS = 3_000, 6_000, 20_000
+#: A fit reads at most so many labelled texts of each class.
+MAX_TOXIC, MAX_ORDINARY = 3_000, 6_000
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 #: Least standard score of a word's share of toxic over ordinary texts.
@@ -146,8 +146,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, key: str, text: str = "text", lab
     """Fit on the texts of ``docs`` that ``labels`` marks with 1 or 0.
 
     At most MAX_TOXIC and MAX_ORDINARY keys are picked, in the order of a hash,
-    so the rows that meet the documents and the texts that reach the driver are
-    bounded.  Rows with a null label or text are not used.
+    so the rows that meet the documents and the number of texts that reach the
+    driver are bounded; each text is read whole, as it is when scored.  Rows
+    with a null label or text are not used.
     """
     texts = {}
     for value, most in ((1, MAX_TOXIC), (0, MAX_ORDINARY)):
@@ -156,7 +157,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, key: str, text: str = "text", lab
             .orderBy(F.xxhash64("_key"), "_key").limit(most)
         )
         found = docs.where(F.col(text).isNotNull()).join(F.broadcast(picked), F.col(key) == F.col("_key"), "left_semi")
-        rows = found.select(F.xxhash64(key).alias("h"), F.substring(text, 1, MAX_CHARS).alias("t")).toArrow()
+        rows = found.select(F.xxhash64(key).alias("h"), F.col(text).alias("t")).toArrow()
         texts[value] = [t for _, t in sorted(zip(rows["h"].to_pylist(), rows["t"].to_pylist()))][:most]
     return fit(texts[1], texts[0])
 
