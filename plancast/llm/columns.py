@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 PART_BYTES = 8 << 20
 
 
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that a part holds about PART_BYTES; a larger row stays whole."""
+def parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that a part holds about ``size`` bytes; a larger row stays whole."""
     for batch in batches:
-        rows = max(1, len(batch) * PART_BYTES // max(1, batch.nbytes))
+        rows = max(1, len(batch) * size // max(1, batch.nbytes))
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
 
@@ -27,11 +27,12 @@ def with_batch_columns(
     source: str,
     fields: list[T.StructField],
     make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    size: int = PART_BYTES,
 ) -> DataFrame:
     """``df`` with ``fields`` added, computed from column ``source`` batch by batch.
 
     ``make`` runs once per task and returns the function that turns one batch of
-    ``source`` into one Arrow array per field.  An existing column with the name
+    ``source``, of about ``size`` bytes, into one Arrow array per field.  An existing column with the name
     of a new field (in any case) is replaced.  Rows are neither added nor lost.
     """
     new = {f.name.lower() for f in fields}
@@ -42,7 +43,7 @@ def with_batch_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in parts(batches):
+        for batch in parts(batches, size):
             added = compute(batch.column(source))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(n) for n in names] + [a.cast(t) for a, t in zip(added, types)],

@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm import byte_bpe, decontamination, jaccard_join, license_scan, main_text, nearest, secret_scan, token_counts, toxicity, url_filter
+from plancast.llm import (
+    alignment, byte_bpe, decontamination, jaccard_join, license_scan, main_text, nearest, packing, ranked_search, secret_scan,
+    token_counts, toxicity, url_filter,
+)
+from plancast.llm.storage import written
 from plancast.session import fresh_folder
 
 #: Folds of the labelled documents; one of them never reaches a fit.
@@ -82,6 +86,36 @@ def document_byte_tokens(spark: SparkSession, folder: str, ranks: str | None = N
     )
 
 
+def tokenizer_file(name: str, path: str | None = None) -> bytes:
+    """The content of a tokenizer's file; without a path, of the named one in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def benchmark_matches(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` documents that rank highest for each benchmark item."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k)
+
+
+def aligned_documents(spark: SparkSession, folder: str, bytes_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align(
+        docs, tokenizer_file("byte_bpe_50k.json", bytes_path).decode(), tokenizer_file("piece_bpe_32k.model", pieces_path))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    kept = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "links")
+    rated = alignment.rate_links(written(kept, "aligned"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, folder: str, path: str | None = None, size: int = 1024, end: int = 0) -> DataFrame:
+    """Where each piece of every document lies in sequences of at most ``size`` tokens; ``end`` ends a document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    tokens = packing.with_tokens(docs, tokenizer_file("byte_bpe_50k.json", path).decode(), end)
+    return packing.pack(tokens, "doc_id", size).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 #: Hosts and paths whose verdict is settled.
 URL_RULES = [
     url_filter.UrlRule("org/", True),
