@@ -126,6 +126,48 @@ def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.min("t").alias("first_t"),
         F.max("t").alias("last_t"),
     )
+    return fit_seasons(seasons, keys)
+
+
+def fits_before(monthly: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """One model per series and cut-off (a month number, as ``cutoff``), fitted on
+    the months before it only.
+
+    History is not copied for each cut-off: running sums per series and season
+    hold the sums of every prefix, and a cut-off takes those of the last month
+    before it.  Sums are centred on the series' first month, which lies before
+    every cut-off that it has a model for.
+    """
+    season = F.pmod(F.col("t"), F.lit(SEASONS))
+    from_first = Window.partitionBy("series").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    centred = monthly.select(
+        "series", "t", "n", "m2", season.alias("season"),
+        F.first("t").over(from_first).cast("double").alias("ref_t"),
+        F.first(F.col("sy") / F.col("n")).over(from_first).alias("ref_y"),
+        (F.col("sy") / F.col("n")).alias("y"),
+    ).withColumns({"u": F.col("t") - F.col("ref_t"), "v": F.col("y") - F.col("ref_y")})
+    by_month = Window.partitionBy("series", "season").orderBy("t")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n, u, v = F.col("n").cast("double"), F.col("u"), F.col("v")
+    sums = {"n": n, "st": n * u, "sy": n * v, "stt": n * u * u, "sty": n * u * v, "syy": F.col("m2") + n * v * v}
+    running = centred.select(
+        "series", "season", "t", "ref_t", "ref_y",
+        *[F.sum(c).over(so_far).alias(name) for name, c in sums.items()],
+        F.count(F.lit(1)).over(so_far).alias("months"),
+        F.first("t").over(so_far).alias("first_t"),
+        F.col("t").alias("last_t"),
+        F.lead("t").over(by_month).alias("next_t"),
+    )
+    ends_here = F.filter(
+        F.array(*[F.lit(int(c)) for c in cutoffs]).cast("array<int>"),
+        lambda c: (c > F.col("t")) & (F.col("next_t").isNull() | (c <= F.col("next_t"))),
+    )
+    return fit_seasons(running.withColumn("cutoff", F.explode(ends_here)), ["cutoff"])
+
+
+def fit_seasons(seasons: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fit one model per (keys, series) from the sums of its seasons, at most twelve rows each."""
+    group = [*keys, "series"]
     stats = ["n", "st", "sy", "stt", "sty", "syy"]
     series = seasons.groupBy(*group).agg(
         F.max("ref_t").alias("ref_t"),
@@ -195,6 +237,40 @@ def forecast_fit(
     return fit_monthly(monthly_observations(df, series_col, time_col, value_col))
 
 
+def history_marks(observations: DataFrame) -> DataFrame:
+    """A mark per series that tells its collection of (calendar month, revenue)
+    pairs, repeats counted, from any other: their number and the sums of two
+    64-bit hashes of each.  The order of rows does not matter."""
+    seen = observations.where(
+        F.col("series").isNotNull() & F.col("ts").isNotNull() & F.col("revenue").isNotNull()
+    ).select("series", month_number("ts").alias("t"), F.col("revenue").cast("decimal(19,2)").alias("y"))
+
+    def hashed(seed: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(seed), "t", "y").cast("decimal(20,0)"))
+
+    return seen.groupBy("series").agg(
+        F.struct(F.count(F.lit(1)).alias("pairs"), hashed(1).alias("first"), hashed(2).alias("second")).alias("mark")
+    )
+
+
+def fit_marked(observations: DataFrame) -> DataFrame:
+    """A fitted model that also keeps the mark of each series' history, so that
+    ``refit_changed`` can tell later which series to fit again."""
+    return forecast_fit(observations).join(history_marks(observations), "series")
+
+
+def refit_changed(model: DataFrame, observations: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """``model`` brought up to date with ``observations``: series whose history
+    changed or is new are fitted, the others keep their row, and series without
+    observations leave.  ``refitted`` says which were fitted.  ``marks`` may be
+    passed when already computed (``history_marks`` of the same observations)."""
+    marks = history_marks(observations) if marks is None else marks
+    kept = model.drop("refitted").join(marks, ["series", "mark"], "left_semi")
+    changed = marks.join(model.select("series", "mark"), ["series", "mark"], "left_anti")
+    fitted = forecast_fit(observations.join(changed.select("series"), "series", "left_semi")).join(changed, "series")
+    return kept.withColumn("refitted", F.lit(False)).unionByName(fitted.withColumn("refitted", F.lit(True)))
+
+
 def z_value(level: float) -> float:
     return NormalDist().inv_cdf(0.5 + level / 2.0)
 

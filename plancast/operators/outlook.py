@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plancast.functions.columns import month_timestamp, series_region
+from plancast.functions.columns import month_start, month_timestamp, series_region
+from plancast.operators.forecast import month_number, predict_at
 from plancast.operators.revenue import region_filter
 
 OUTLOOK_COLUMNS = [
@@ -119,6 +120,32 @@ def host_forecast_accuracy(decoded: DataFrame, monthly_revenue: DataFrame) -> Da
     )
 
 
+def compared_forecasts(decoded: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
+    """Imported forecasts of months that had not ended when they were made, beside
+    the revenue that later arrived.  Exact repeats of a forecast row count once."""
+    actual = monthly_revenue.select("region", F.col("month").alias("ts"), F.col("revenue").cast("double").alias("actual"))
+    ahead = F.col("ts") >= month_start("run_at")
+    return decoded.dropDuplicates().where(ahead).join(actual, ["region", "ts"])
+
+
+def own_vs_host_forecast(compared: DataFrame, models: DataFrame) -> DataFrame:
+    """Mean absolute errors of imported and own forecasts per region and run, over the
+    same months.  ``models`` has a model per series and ``cutoff``, the run's month
+    number (``forecast.fits_before``); regions without one have no own error."""
+    rows = compared.select(
+        F.col("region").alias("r"), "run_at", F.col("forecast").alias("host"), "actual",
+        month_number("run_at").alias("cutoff"), month_number("ts").alias("t"),
+    )
+    known = rows.join(models.withColumn("r", F.col("series")), ["r", "cutoff"], "left")
+    scored = predict_at(known, F.col("t"), keys=["r", "run_at", "host", "actual"])
+    errors = scored.groupBy(F.col("r").alias("region"), "run_at").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg(F.abs(F.col("host") - F.col("actual"))).alias("host_mae"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("own_mae"),
+    )
+    return errors.withColumn("own_better", F.col("own_mae") < F.col("host_mae"))
+
+
 HOST_FORECAST_ACCURACY_SQL = """
 WITH d AS (
   SELECT DISTINCT series,

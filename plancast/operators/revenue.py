@@ -62,16 +62,18 @@ WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL
 """
 
 
-def register_revenue_view(spark: SparkSession, sales_table: str, view_name: str = "revenue") -> DataFrame:
-    """Define ``view_name`` as a named view of net revenue over the named sales
-    table or view.  The view keeps its SQL text, so every read re-resolves the
-    sales table and sees rows added or replaced since."""
+def register_revenue_view(spark: SparkSession, sales: str, view_name: str = "revenue") -> DataFrame:
+    """Define ``view_name`` in the catalog as net revenue over ``sales``, a table's
+    name or the path of a folder or file of Parquet data.  Other sessions can
+    read the view.  It keeps its SQL text, so every read re-resolves the sales
+    and sees rows added or replaced since."""
+    source = "parquet.`{}`".format(sales.replace("`", "``")) if "/" in sales else f"`{sales}`"
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS
+        CREATE OR REPLACE VIEW `{view_name}` AS
         SELECT CAST(month AS TIMESTAMP_NTZ) AS month, region,
                gross_sale - sales_cost AS revenue
-        FROM `{sales_table}`
+        FROM {source}
         WHERE gross_sale IS NOT NULL AND sales_cost IS NOT NULL
         """
     )

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plancast.functions.columns import month_timestamp
 from plancast.operators.revenue import is_future, region_filter
+from plancast.session import stored
 
 TARGET_COLUMNS = ["region", "month", "target_revenue"]
 UPSERT, DELETE = "upsert", "delete"
@@ -152,6 +154,34 @@ def apply_save(targets: DataFrame, edits: DataFrame, save_id: int) -> DataFrame:
     return apply_edits(region_rows, one).join(verdict, "region", "left_semi").select(*TARGET_COLUMNS)
 
 
+def draft_targets(targets: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Months with both targets and a forecast: the targets' sum, the forecast,
+    and the forecast in whole units as the proposed target."""
+    current = targets.where(F.col("region").isNotNull() & F.col("month").isNotNull()).groupBy("region", "month").agg(
+        F.sum("target_revenue").cast("decimal(28,2)").alias("current_target")
+    )
+    ahead = forecast.select(F.col("series").alias("region"), F.col("ts"), "forecast")
+    rows = current.withColumn("ts", month_timestamp("month")).join(ahead, ["region", "ts"])
+    return rows.select(
+        "region", "month", "current_target", "forecast",
+        F.round("forecast").cast("decimal(18,2)").alias("proposed_target"),
+    )
+
+
+def drafts_as_edits(drafts: DataFrame, first_save: int, saved_at: Column, editor: str) -> DataFrame:
+    """Drafted targets as saved edits: an upsert for each month, and one save per
+    region, numbered from ``first_save`` on with gaps."""
+    saves = drafts.select("region").distinct()
+    # written, so that a region keeps its number if a task runs again
+    numbered = stored(saves.select("region", (F.lit(first_save) + F.monotonically_increasing_id()).alias("save_id")), "draft-saves")
+    by_month = Window.partitionBy("region").orderBy("month")
+    return drafts.withColumn("edit_seq", F.row_number().over(by_month)).join(numbered, "region").select(
+        "save_id", "edit_seq", "region", "month", F.lit(UPSERT).alias("op"),
+        F.col("proposed_target").alias("target_revenue"), saved_at.alias("saved_at"), saved_at.alias("arrived_at"),
+        F.lit(editor).alias("editor"),
+    )
+
+
 def _micros(ts) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, with no time
     zone involved (so daylight-saving changes never shift it)."""

@@ -63,15 +63,27 @@ def stack_actual_forecast(spark: SparkSession, folder: str, h: int = DEFAULT_HOR
     return outlook.stack_actual_forecast(rev, fc.forecast_predict(fc.forecast_fit(fc.observations(rev)), h))
 
 
-def revenue_outlook_of(sales: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
-    """The flagship report over any sales table."""
+def revenue_outlook_of(sales: DataFrame, h: int = DEFAULT_HORIZON, model: DataFrame | None = None) -> DataFrame:
+    """The flagship report over any sales table.  With a stored ``model`` nothing is fitted."""
     rev = ops.revenue_view(sales)
-    forecast = fc.forecast_predict(fc.forecast_fit(fc.observations(rev)), h)
-    return outlook.revenue_outlook(rev, forecast, ops.target_plan(sales))
+    model = fc.forecast_fit(fc.observations(rev)) if model is None else model
+    return outlook.revenue_outlook(rev, fc.forecast_predict(model, h), ops.target_plan(sales))
+
 
+def revenue_outlook(
+    spark: SparkSession, folder: str, h: int = DEFAULT_HORIZON, model: DataFrame | None = None
+) -> DataFrame:
+    return revenue_outlook_of(tables.monthly_sales(spark, folder), h, model)
 
-def revenue_outlook(spark: SparkSession, folder: str, h: int = DEFAULT_HORIZON) -> DataFrame:
-    return revenue_outlook_of(tables.monthly_sales(spark, folder), h)
+
+def own_vs_host_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Own and imported forecasts scored on the same months with the same knowledge:
+    for each import our model sees only the months before it."""
+    rev = revenue(spark, folder)
+    compared = outlook.compared_forecasts(series_key(spark, folder), ops.monthly_region_revenue(rev))
+    # one number per calendar month that has imports
+    runs = [r[0] for r in tables.host_forecasts(spark, folder).select(fc.month_number("run_at")).distinct().collect()]
+    return outlook.own_vs_host_forecast(compared, fc.fits_before(fc.monthly_observations(fc.observations(rev)), runs))
 
 
 def forecast_holdout_accuracy(spark: SparkSession, folder: str, holdout: int = 4) -> DataFrame:

@@ -14,7 +14,7 @@ from plancast.operators import revenue as ops
 from plancast.operators import targets as tg
 from plancast.sources import landing, models, tables, warehouse
 from plancast.sources.targets_table import TargetsTable
-from plancast.session import fresh_folder, job_folder, materialise, work_root
+from plancast.session import fresh_folder, job_folder, stored, work_root
 
 SALES_TABLE = "plancast_sales"
 STORES_TABLE = "plancast_stores"
@@ -61,13 +61,20 @@ def create_table_from_schema(
     return warehouse.create_table(spark, name, inferred_schema(spark, folder, kind))
 
 
+def landed_rows(lines: DataFrame, kind: landing.FileKind) -> landing.LoadResult:
+    """Rows of the accepted files of one kind, and the rejected files.  Lines are
+    split once; what follows reads the columns it needs from files."""
+    mine = lines.where(landing.file_kind("file_path") == kind.name)
+    return landing.load_from_status(stored(landing.line_status(mine).drop("text"), f"{kind.name}-lines"), kind)
+
+
 def _load(spark: SparkSession, folder: str, kind: landing.FileKind, name: str) -> DataFrame:
-    """Append the rows of every accepted file of the kind to table ``name``
-    (with file_path and line_no), and record rejected files with their reason.
-    The table is made if it is missing; files that it holds already are not
-    added again.  Returns the rows of all accepted files."""
-    status = landing.line_status(lines(spark, folder).where(landing.file_kind("file_path") == kind.name))
-    result = landing.load_from_status(materialise(status), kind)
+    """Append the rows of every accepted file of the kind to table ``name``, and
+    record rejected files with their reason.  A missing table is made, with
+    file_path and line_no; one that was created from an inferred schema gets
+    the columns that it has.  Files that the table holds already are not added
+    again.  Returns the rows of all accepted files."""
+    result = landed_rows(lines(spark, folder), kind)
     schema = T.StructType(
         [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType())]
         + list(kind_schema(kind).fields)
@@ -77,8 +84,15 @@ def _load(spark: SparkSession, folder: str, kind: landing.FileKind, name: str) -
     rows = spark.read.schema(schema).parquet(staged)
     if not spark.catalog.tableExists(name):
         warehouse.create_table(spark, name, schema)
-    held = materialise(spark.table(name).select("file_path").distinct())
-    warehouse.append_table(spark, name, rows.join(held, "file_path", "left_anti"))
+    listed = "file_path" in spark.table(name).columns
+    ledger = warehouse.loaded_files(spark, name)
+    known = spark.table(name) if listed else spark.read.schema("file_path string").parquet(ledger)
+    added = rows.join(stored(known.select("file_path").distinct(), "loaded-files"), "file_path", "left_anti")
+    if not listed:
+        added = stored(added, f"load-{name}")
+    warehouse.append_table(spark, name, added)
+    if not listed:
+        added.select("file_path").distinct().write.mode("append").parquet(ledger)
     result.rejected.write.mode("overwrite").parquet(job_folder(spark, f"rejected_files/{name}"))
     return rows
 
@@ -113,7 +127,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     (partitioned by region) and the stored forecast model from every landed
     file.  Rerunning over the same files gives the same objects; earlier
     target edits are discarded.  Returns each object's row count."""
-    status = materialise(landing.line_status(lines(spark, folder)))
+    status = stored(landing.line_status(lines(spark, folder)).drop("text"), "lines")
     sales_rows = landing.load_from_status(status, landing.SALES).rows.select(*landing.SALES.columns)
     store_rows = landing.load_from_status(status, landing.STORES).rows.select(*landing.STORES.columns)
     sales = warehouse.replace_table(spark, SALES_TABLE, sales_rows)

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plancast.operators import region_names, statements
 from plancast.operators import revenue as ops
-from plancast.sources import tables
+from plancast.plans.landing import landed_rows
+from plancast.session import fresh_folder, stored
+from plancast.sources import landing, tables
 
 # Regions present at every data size; the default columns of the pivot.
 NAMED_REGIONS = (
@@ -27,13 +30,9 @@ def sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_view(spark: SparkSession, folder: str, view_name: str = "revenue") -> DataFrame:
-    """Register ``view_name`` as a live view of net revenue over the sales
-    table and return it.  The sales table is itself a SQL view over the
-    table's files, so both re-resolve on every read."""
-    sales_view = f"{view_name}_monthly_sales"
-    path = tables.table_path(folder, "monthly_sales").replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{sales_view}` AS SELECT * FROM parquet.`{path}`")
-    return ops.register_revenue_view(spark, sales_view, view_name)
+    """Define ``view_name`` as a live view of net revenue over the sales
+    table's files, which other sessions can read too, and return it."""
+    return ops.register_revenue_view(spark, tables.table_path(folder, "monthly_sales"), view_name)
 
 
 def complete_actuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +86,23 @@ def region_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
         tables.store_shares(spark, folder).select("region"),
         tables.target_edits(spark, folder).select("region"),
     )
+
+
+def revenue_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's first reported revenue moved in later sales files."""
+    return statements.revenue_revisions(landed_rows(tables.landing_lines(spark, folder), landing.SALES).rows)
+
+
+def conform_region_names(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write sales, stores and edits with one spelling per region to a new tables
+    folder (``path``), which other jobs can read, and return its sales.
+
+    ``replaced_spellings`` there lists each replaced spelling with its main one.
+    """
+    path = path or fresh_folder(spark, "conformed")
+    read = {name: tables.read_table(spark, folder, name) for name in ("monthly_sales", "store_shares", "target_edits")}
+    strays = stored(region_names.stray_spellings(*read.values()), "stray-spellings")
+    strays.write.mode("overwrite").parquet(tables.table_path(path, "replaced_spellings"))
+    for name, rows in read.items():
+        region_names.conformed(rows, strays).write.mode("overwrite").parquet(tables.table_path(path, name))
+    return tables.monthly_sales(spark, path)

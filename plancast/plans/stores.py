@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plancast.operators import revenue as ops
+from plancast.operators import share_history, statements
 from plancast.operators import stores as st
-from plancast.sources import tables
+from plancast.plans.landing import landed_rows
+from plancast.session import exists, fresh_folder, stored
+from plancast.sources import landing, tables
 
 
 def allocated_stores(stores: DataFrame, sales: DataFrame, region: str | None = None) -> DataFrame:
@@ -66,3 +69,27 @@ def store_monthly_allocation(spark: SparkSession, folder: str) -> DataFrame:
     sales = tables.monthly_sales(spark, folder)
     monthly = ops.monthly_region_revenue(ops.revenue_view(sales))
     return st.store_monthly_allocation(tables.store_shares(spark, folder), monthly)
+
+
+def dated_store_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's regional revenue spread over stores by the shares in force in that month."""
+    monthly = ops.monthly_region_revenue(ops.revenue_view(tables.monthly_sales(spark, folder)))
+    return share_history.dated_allocation(tables.store_share_history(spark, folder), monthly)
+
+
+def stale_store_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores whose latest store file is older than their region's latest sales file."""
+    lines = tables.all_landing_lines(spark, folder)
+    return statements.stale_store_shares(landed_rows(lines, landing.STORES).rows, landed_rows(lines, landing.SALES).rows)
+
+
+def extend_share_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Carry accepted store files into the share history at ``path`` (a new one starts
+    from the tables folder), and return it.  Rejected files are listed beside it."""
+    path = path or fresh_folder(spark, "share-history")
+    result = landed_rows(tables.all_landing_lines(spark, folder), landing.STORES)
+    result.rejected.write.mode("overwrite").parquet(f"{path}/rejected_files")
+    place = f"{path}/store_share_history.parquet"
+    held = tables.store_share_history(spark, path if exists(spark, place) else folder)
+    stored(share_history.extended_history(held, result.rows), "share-history").write.mode("overwrite").parquet(place)
+    return tables.store_share_history(spark, path)

@@ -12,7 +12,7 @@ from plancast.operators import revenue as ops
 from plancast.operators import targets as tg
 from plancast.sources import tables
 from plancast.sources.targets_table import TargetsTable
-from plancast.session import fresh_folder, job_folder
+from plancast.session import fresh_folder, job_folder, stored
 
 DEFAULT_HORIZON = 4
 
@@ -129,6 +129,21 @@ def current_targets(sales: DataFrame, edits: DataFrame) -> DataFrame:
     return tg.apply_edits(tg.seed_rows(sales), edits)
 
 
+def draft_target_edits(
+    spark: SparkSession, folder: str, h: int = 12, editor: str = "forecast_draft", path: str | None = None
+) -> DataFrame:
+    """Propose the forecast as target wherever a region has both.  The drafts are
+    also written, as one save per region in the form of ``target_edits``, to
+    ``path`` (default: the application's ``draft_edits``); no target changes."""
+    sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
+    forecast = fc.forecast_predict(fc.forecast_fit(fc.observations(ops.revenue_view(sales))), h)
+    drafts = stored(tg.draft_targets(current_targets(sales, edits), forecast), "drafts")
+    last = edits.agg(F.max("save_id")).first()[0] or 0
+    now = F.current_timestamp().cast("timestamp_ntz")
+    tg.drafts_as_edits(drafts, last + 1, now, editor).write.mode("overwrite").parquet(path or job_folder(spark, "draft_edits"))
+    return drafts
+
+
 def edited_vs_seeded_targets(spark: SparkSession, folder: str) -> DataFrame:
     sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
     return tg.edited_vs_seeded(tg.seed_rows(sales), current_targets(sales, edits))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plancast.session import stored
+
 
 def model_path(root: str, name: str) -> str:
     if not name or "/" in name or name.startswith("."):
@@ -18,6 +20,11 @@ def save_model(model: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def replace_model(model: DataFrame, root: str, name: str) -> str:
+    """``save_model`` for a model that was computed from the one stored there."""
+    return save_model(stored(model, "model"), root, name)
+
+
 def load_model(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored model; predicting from it needs no refit and no sales data."""
     return spark.read.parquet(model_path(root, name))

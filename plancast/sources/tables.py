@@ -51,6 +51,18 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("line", "string"),
         ("landed_at", "timestamp_ntz"),
     ],
+    "store_share_history": [
+        ("store_id", "bigint"),
+        ("region", "string"),
+        ("valid_from", "date"),
+        ("pct", "double"),
+    ],
+    "store_landing_lines": [
+        ("file_path", "string"),
+        ("line_no", "int"),
+        ("line", "string"),
+        ("landed_at", "timestamp_ntz"),
+    ],
     "lineitem": [
         ("l_orderkey", "bigint"),
         ("l_suppkey", "bigint"),
@@ -93,3 +105,12 @@ def host_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
+
+
+def store_share_history(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "store_share_history")
+
+
+def all_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of both landing tables, whose files differ."""
+    return landing_lines(spark, folder).unionByName(read_table(spark, folder, "store_landing_lines"))
