@@ -135,9 +135,18 @@ def apply_edits(targets: DataFrame, edits: DataFrame, verdicts: DataFrame | None
     aggregate that combines partially, so a region holding a large share of
     all saves does not land in one task.
     """
-    winners = accepted_edits(edits, verdicts).groupBy("region", "month").agg(
+    return overlaid(targets, winning_edits(accepted_edits(edits, verdicts)))
+
+
+def winning_edits(accepted: DataFrame) -> DataFrame:
+    """For each region and month the last accepted edit."""
+    return accepted.groupBy("region", "month").agg(
         F.max(F.struct("saved_at", "save_id", "op", "target_revenue")).alias("last")
     )
+
+
+def overlaid(targets: DataFrame, winners: DataFrame) -> DataFrame:
+    """Target rows with the winning edits in their place.  ``winners`` is read twice."""
     kept = targets.join(winners.select("region", "month"), ["region", "month"], "left_anti")
     upserts = winners.where(F.col("last.op") == F.lit(UPSERT)).select(
         "region", "month", F.col("last.target_revenue").alias("target_revenue")

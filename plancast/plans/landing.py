@@ -134,8 +134,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     stores = warehouse.replace_table(spark, STORES_TABLE, store_rows)
     revenue = ops.register_revenue_view(spark, SALES_TABLE, "plancast_revenue")
     targets = TargetsTable(spark, job_folder(spark, "targets")).replace_all(
-        tg.seed_rows(sales), reads_self=False
-    )
+        tg.seed_rows(sales))
     models.save_model(fc.forecast_fit(fc.observations(revenue)), work_root(spark), MODEL_NAME)
     model = models.load_model(spark, work_root(spark), MODEL_NAME)
 

@@ -43,14 +43,14 @@ def streaming_region_revenue(spark: SparkSession, folder: str, base: str | None
 def target_edit_replay(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Replay the stream of saved edits over the seeded targets.  A new run
     (no ``base``) seeds first; a run given the ``base`` of an earlier one
-    resumes its stream where it stopped."""
-    fresh = base is None
+    resumes its stream where it stopped, and a ``base`` without tables is seeded."""
     base = base or fresh_folder(spark, "edit-replay")
-    seeded = TargetsTable(spark, f"{base}/seeded")
-    current = TargetsTable(spark, f"{base}/current")
-    if fresh:
-        seeded.replace_all(tg.seed_rows(tables.monthly_sales(spark, folder)), reads_self=False)
-        current.replace_all(seeded.read(), reads_self=False)
+    seeded, current = (TargetsTable.open(spark, f"{base}/{name}") for name in ("seeded", "current"))
+    if current is None:
+        seeded = TargetsTable(spark, f"{base}/seeded")
+        seeded.replace_all(tg.seed_rows(tables.monthly_sales(spark, folder)))
+        current = TargetsTable(spark, f"{base}/current", seeded.buckets)
+        current.replace_all(seeded.read())
     sink = EditReplay(spark, seeded, current, base)
     run_replay(
         spark, table_stream(spark, folder, "target_edits"), sink, f"{base}/checkpoint"

@@ -20,7 +20,7 @@ DEFAULT_HORIZON = 4
 def seeded_table(spark: SparkSession, sales: DataFrame, path: str | None = None) -> TargetsTable:
     """Seed a targets table from ``sales`` (at ``path``, or a fresh folder)."""
     table = TargetsTable(spark, path or fresh_folder(spark, "targets"))
-    table.replace_all(tg.seed_rows(sales), reads_self=False)
+    table.replace_all(tg.seed_rows(sales))
     return table
 
 
@@ -125,8 +125,11 @@ def target_save_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_targets(sales: DataFrame, edits: DataFrame) -> DataFrame:
-    """The targets after every accepted save, as the replay leaves them."""
-    return tg.apply_edits(tg.seed_rows(sales), edits)
+    """The targets after every accepted save, as the replay leaves them.  Edits are
+    read once, and their winners, a row per edited region and month, are written
+    for the steps that follow."""
+    rows = stored(tg.distinct_edits(edits), "edits")
+    return tg.overlaid(tg.seed_rows(sales), stored(tg.winning_edits(tg.accepted_edits(rows)), "winning-edits"))
 
 
 def draft_target_edits(

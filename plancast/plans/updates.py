@@ -50,7 +50,7 @@ class Planning:
         """A new state from the sales table at ``root`` and target rows, with a model fitted on the sales."""
         models.save_model(fc.fit_marked(fc.observations(ops.revenue_view(sales.read()))), root, MODEL)
         saved = TargetsTable(spark, f"{root}/targets")
-        saved.replace_all(targets, reads_self=False)
+        saved.replace_all(targets)
         return cls(spark, root, sales, saved)
 
     def model(self) -> DataFrame:

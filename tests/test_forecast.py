@@ -251,3 +251,20 @@ def test_stack_and_forecast_vs_target_fixed_columns_match_duckdb(spark, odd):
     assert bag(stack.collect()) == bag(con.execute(STACK_TIMELINE_SQL).fetchall())
     matched = target_jobs.forecast_vs_target(spark, odd, 4).select("region", "month", "target")
     assert bag(matched.collect()) == bag(con.execute(FORECAST_VS_TARGET_TIMELINE_SQL).fetchall())
+
+
+def test_select_series_is_the_regions_part_of_the_forecast(spark, small):
+    want = [r[1:] for r in jobs.forecast_predict(spark, small, 6).where("series = 'North West'").orderBy("ts").collect()]
+    found = jobs.select_series(spark, small, "North West", 6).orderBy("month").collect()
+    assert found[0].__fields__ == ["month", "forecast", "lower_bound", "upper_bound"] and len(found) == 6
+    assert all(f.month == w[0] and list(f[1:]) == pytest.approx(list(w[1:])) for f, w in zip(found, want))
+
+
+def test_report_from_a_stored_model_fits_nothing(spark, small):
+    from plancast.session import work_root
+
+    fresh = jobs.revenue_outlook(spark, small, 3)
+    models.save_model(jobs.fit_model(spark, small), work_root(spark), "kept")
+    report = jobs.revenue_outlook(spark, small, 3, models.load_model(spark, work_root(spark), "kept"))
+    assert "season" in fresh._jdf.queryExecution().toString() and "by_season" not in report._jdf.queryExecution().toString()
+    assert [r[:4] for r in report.collect()] == [r[:4] for r in fresh.collect()]

@@ -345,3 +345,16 @@ def test_loaded_sales_rows_match_python(spark, odd):
             want.add((r.file_path, r.line_no, month, f[1] or None, *money))
     got = landing.load_files(lines, landing.SALES).rows.drop("landed_at").collect()
     assert {tuple(r) for r in got} == want
+
+
+def test_files_load_once_into_a_filled_table(spark, odd):
+    from plancast.plans import landing as jobs
+
+    first = jobs.load_store_files(spark, odd, "filled_stores").count()
+    assert jobs.load_store_files(spark, odd, "filled_stores").count() == spark.table("filled_stores").count() == first > 0
+
+
+def test_quoted_field_of_thousands_of_characters(spark):
+    name = 'x, ""y"" ' * 4000
+    lines = lines_df(spark, {"landing/sales/2030-01/long.csv": ["Month,Region,Target_Revenue,Gross_Sale,Sales_Cost", f'2030-01-01,"{name}",1,2,3']})
+    assert landing.load_files(lines, landing.SALES).rows.first().region == name.replace('""', '"')

@@ -273,3 +273,26 @@ def test_region_outlook_orders_history_then_future(spark, odd):
         months = [r.month for r, p in zip(rows, parts) if p == part]
         named = [m for m in months if m is not None]
         assert named == sorted(named) and months[: len(named)] == named
+
+
+def test_buckets_split_as_the_table_grows(spark, tmp_path):
+    rows = lambda names, months: spark.createDataFrame(
+        [(n, dt.date(2030 + m // 12, m % 12 + 1, 1), Decimal(m)) for n in names for m in range(months)], T.StructType(EDIT_SCHEMA.fields[2:4] + EDIT_SCHEMA.fields[5:6]))
+    table = TargetsTable(spark, str(tmp_path / "t"), buckets=1, rows_per_bucket=50)
+    table.replace_all(rows("abcdefgh", 10))
+    assert table.buckets == 2
+    grown = rows("a", 300)
+    table.replace_region("a", grown)
+    assert table.buckets == 8 and TargetsTable.open(spark, table.path).buckets == 8
+    assert bag(table.read().collect()) == bag(grown.unionByName(rows("bcdefgh", 10)).collect())
+    assert bag(table.read("a").collect()) == bag(grown.collect())
+
+
+def test_saves_in_a_row_build_on_each_other(spark, odd, tmp_path):
+    path = str(tmp_path / "targets")
+    edits, sales = tables.target_edits(spark, odd), tables.monthly_sales(spark, odd)
+    accepted = tg.save_verdicts(edits).where("reason is null").orderBy("saved_at", "save_id").limit(3).collect()
+    for save in accepted:
+        after = jobs.save_targets(spark, odd, save.save_id, path)
+    chosen = edits.where(F.col("save_id").isin([s.save_id for s in accepted]))
+    assert bag(after.collect()) == bag(tg.apply_edits(tg.seed_rows(sales), chosen).collect())
