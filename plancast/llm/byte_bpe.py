@@ -23,6 +23,8 @@ from plancast.llm import pretokens
 from plancast.llm.columns import with_batch_columns
 
 NONE = np.int32(2**31 - 1)
+#: Bytes of text that share a queue; each takes about twenty more while it is encoded.
+PART = 2 << 20
 
 
 class RankBitmap:
@@ -213,7 +215,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") ->
 
         return run
 
-    return with_batch_columns(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], make)
+    return with_batch_columns(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], make, PART)
 
 
 def decode(df: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
