@@ -49,6 +49,10 @@ class Centroids:
         x = x / self.longest
         return np.column_stack([x, np.sqrt(np.clip(1 - (x * x).sum(axis=1), 0, None))]).astype(np.float32)
 
+    def aim(self, x: np.ndarray) -> np.ndarray:
+        """Queries as unit vectors without the component, so that the smallest angle is the largest inner product."""
+        return np.column_stack([x / np.linalg.norm(x, axis=1, keepdims=True), np.zeros(len(x))]).astype(np.float32)
+
     def search(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The closest centroids of each unit vector, by best-first steps in the graph, and their distances."""
         width = min(BEAM, len(self.points))
@@ -120,7 +124,7 @@ def filed(vectors: DataFrame, model: Centroids, reading: bool) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            lists, far = model.search(model.lift(matrix(batch.column("vector"))))
+            lists, far = model.search((model.aim if reading else model.lift)(matrix(batch.column("vector"))))
             place = np.broadcast_to(np.arange(lists.shape[1]), lists.shape)
             if reading:
                 keep = (far <= READ_RATIO * far[:, :1]) | (place < LEAST_LISTS)

@@ -39,6 +39,20 @@ def test_nearest_vectors(spark):
         assert all(abs(score - exact[q] @ exact[i]) < 1e-9 for i, score in near)
 
 
+def test_vectors_of_mixed_lengths_in_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST", 25)
+    rng = np.random.default_rng(10)
+    x = rng.standard_normal((60, 32))[rng.integers(0, 60, 8000)] + rng.standard_normal((8000, 32))
+    x *= rng.uniform(0.1, 1, (8000, 1)) / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(i, v) for i, v in enumerate(x.astype(np.float32).tolist())]
+    df = spark.createDataFrame([(*r, None) for r in rows], VECTORS)
+    expected = brute(rows, range(0, 8000, 100), 20)
+    got = {}
+    for r in nearest.search(df, df.where("vec_id % 100 = 0"), 20, "vec_id", "embedding").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sum(len(got[q] & {i for i, _ in expected[q]}) for q in expected) >= 0.9 * 20 * len(expected)
+
+
 def test_few_equal_and_no_vectors(spark):
     df = spark.createDataFrame([(i, [1.0, 2.0], None) for i in (5, 3, 0, 9)], VECTORS)
     found = nearest.search(df, df.where("vec_id = 0"), 20, "vec_id", "embedding").orderBy("rank").collect()
