@@ -30,7 +30,8 @@ WINDOW = 10
 #: A fit reads at most so many labelled texts of each class.
 MAX_TOXIC, MAX_ORDINARY = 3_000, 6_000
 DICTIONARY_BYTES = 65_536
-LEVEL = 3
+#: Lower levels miss matches in a dictionary, depending on where its trainer happens to put a word.
+LEVEL = 9
 #: Least standard score of a word's share of toxic over ordinary texts.
 DISTINCT = 6.0
 
