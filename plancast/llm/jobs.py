@@ -157,14 +157,14 @@ def nearest_embeddings(spark: SparkSession, folder: str, every: int = 20, k: int
     return nearest.search(vectors, vectors.where(F.col("vec_id") % every == 0), k, "vec_id", "embedding")
 
 
-#: Short notices by which works name their licence.
+#: Short notices by which works name their licence.  BSD licences of two and three clauses begin alike.
 LICENSE_NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MIT", "Licensed under the MIT License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -184,6 +184,7 @@ LICENSE_PASSAGES = [
     ("GPL-3.0", '0. Definitions. "This License" refers to version 3 of the GNU General Public License. "Copyright" also means copyright-like laws'),
     ("CC-BY-4.0", 'terms and conditions of this Creative Commons Attribution 4.0 International Public License ("Public License")'),
     ("CC-BY-NC-4.0", 'terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License ("Public License")'),
+    ("BSD-2-Clause", "provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"),
     ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without "
                      "specific prior written permission"),
     ("MPL-2.0", '"Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.'),

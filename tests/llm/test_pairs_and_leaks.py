@@ -123,6 +123,16 @@ The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software."""
 
 
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" """
+THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission."""
+
+
 def test_licence_texts_and_headers_but_not_those_of_relatives(spark, tmp_path):
     texts = {
         GPL_HEADER: {"GPL-3.0"},
@@ -132,6 +142,8 @@ def test_licence_texts_and_headers_but_not_those_of_relatives(spark, tmp_path):
         MIT_TEXT: {"MIT"},
         MIT_TEXT.split(", subject to")[0] + ".": set(),
         '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except': {"Apache-2.0"},
+        BSD_TEXT.format(""): {"BSD", "BSD-2-Clause"},
+        BSD_TEXT.format(THIRD_CLAUSE): {"BSD", "BSD-3-Clause"},
         MIT_TEXT + " plain words " * 50 + GPL_HEADER: {"MIT", "GPL-3.0"},
     }
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
