@@ -20,12 +20,14 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     return toxicity.score(docs, model, out="_toxicity").where(F.col("_toxicity") < jobs.TOXIC).drop("_toxicity")
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near duplicates the row with the smallest document number.
+def with_row(docs: DataFrame) -> DataFrame:
+    """Documents may repeat a number or lack one: a row's place in its file, ``_row``, tells it from the others."""
+    return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
 
-    Rows may repeat a number or lack one: a row's place in its file tells it from the others.
-    """
-    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Of each group of near duplicates the row with the smallest document number; rows without one come last."""
+    rows = with_row(docs)
     classes = written(jaccard_join.linked_texts(rows, "_row"), "classes")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
@@ -34,9 +36,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = written(decontamination.leaks(docs, jobs.table(spark, tables, "benchmark")), "leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item, judged row by row."""
+    rows = with_row(docs)
+    leaks = written(decontamination.leaks(rows, jobs.table(spark, tables, "benchmark"), "_row"), "leaks")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
