@@ -9,7 +9,8 @@ many texts have last, so a common passage finds no pairs.
 Groups of similar texts can be huge, and all pairs of one would be far more.  So
 all holders of a token are first compared with one of them only.  That links
 most groups; after it only holders that are still in different components are
-compared with each other.  No link between components is lost.
+compared with each other, and only at tokens that can be the first that two
+similar sets share.  No link between components is lost.
 """
 
 from __future__ import annotations
@@ -54,13 +55,12 @@ def first_tokens(tokens: np.ndarray, common: np.ndarray, seed: int) -> np.ndarra
     """The tokens of which similar sets share at least one: the first in an order by frequency, then by hash."""
     n = len(tokens)
     size = n - -(-PERCENT * n // 100) + 1
-    if size >= n:
-        return tokens
     place = mixed(tokens, seed) >> np.uint64(20)
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
         place = np.where(common[at] == tokens, place | np.uint64(1 << 62), place)
-    return tokens[np.argpartition(place, size - 1)[:size]]
+    chosen = np.argpartition(place, size - 1)[:size] if size < n else np.arange(n)
+    return tokens[chosen[np.argsort(place[chosen], kind="stable")]]
 
 
 def signed(x: np.ndarray) -> pa.Array:
@@ -89,7 +89,7 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 
 def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each distinct set's first tokens in the first order."""
+    """Each distinct set's first tokens in the first order, and each token's place in it from 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
@@ -97,9 +97,21 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             own = {set_number(s): first_tokens(s, common, 2) for s in sets if len(s)}
             if own:
                 nodes = np.repeat(np.array(list(own)), [len(t) for t in own.values()])
-                yield pa.RecordBatch.from_arrays([signed(np.concatenate(list(own.values()))), pa.array(nodes)], names=["token", "node"])
+                places = np.concatenate([np.arange(len(t), dtype=np.int32) for t in own.values()])
+                yield pa.RecordBatch.from_arrays(
+                    [signed(np.concatenate(list(own.values()))), pa.array(nodes), pa.array(places)], names=["token", "node", "place"])
 
-    return docs.mapInArrow(run, "token long, node long")
+    return docs.mapInArrow(run, "token long, node long, place int")
+
+
+def may_begin(a: str, b: str) -> Column:
+    """Whether a shared token can be the first that two similar sets share: enough tokens must follow it in both.
+
+    A link takes p / (100 + p) of |A| + |B| tokens in common.  Pairs of equal size
+    thus meet in half as many first tokens as a set has to look for others by.
+    """
+    shared = PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return ((100 + PERCENT) * (F.col(f"{a}.n") - F.col(f"{a}.place")) >= shared) & ((100 + PERCENT) * (F.col(f"{b}.n") - F.col(f"{b}.place")) >= shared)
 
 
 def close(size_a: Column, size_b: Column, marks: list[tuple[Column, Column]]) -> Column:
@@ -196,13 +208,13 @@ def linked_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
     roots = components(links)
     placed = (
-        holders.select("token", "node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        holders.groupBy("token", "node").agg(F.min("place").alias("place")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
     open_tokens = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
     rest = written(placed.join(open_tokens, "token").join(slim, "node"), "open-holders")
     more = (
         rest.alias("p").join(rest.alias("q"), (F.col("p.token") == F.col("q.token")) & (F.col("p.node") < F.col("q.node"))
-                             & (F.col("p.root") != F.col("q.root")) & may_link("p", "q"))
+                             & (F.col("p.root") != F.col("q.root")) & may_begin("p", "q") & may_link("p", "q"))
         .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
     )
     more = written(more, "pairs")
