@@ -32,7 +32,7 @@ ROW_SCHEMA = T.StructType(
         T.StructField("target_revenue", T.DecimalType(18, 2)),
     ]
 )
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 ROWS_PER_BUCKET = 1_000_000
 
 
