@@ -50,12 +50,14 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def grams(df: DataFrame, text: Column) -> DataFrame:
-    """One row per character of ``text``: the character after its ORDER predecessors."""
+def grams(df: DataFrame, text: str) -> DataFrame:
+    """One row per character of column ``text``: the character after its ORDER predecessors.
+
+    One pass over a text gives all its n-grams; the text itself is not carried along.
+    """
     padded = F.concat(F.lit("\u0002" * ORDER), text)
-    return df.select("*", padded.alias("_t"), F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))).alias("_i")).select(
-        *df.columns, F.substring("_t", F.col("_i"), F.lit(ORDER + 1)).alias("gram")
-    )
+    every = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))."), F.lit(1))
+    return df.select(*[c for c in df.columns if c != text], F.explode(every).alias("gram"))
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
@@ -123,11 +125,11 @@ def judge(df: DataFrame, rules: list[UrlRule], url: str = "url") -> DataFrame:
         known.groupBy(text.alias("text")).agg(F.count("*").alias("n"), F.first(allowed[F.col("rule")]).alias("allow")), "urls"
     )
     counts = written(
-        grams(texts, F.col("text")).groupBy("gram").agg(
+        grams(texts, "text").groupBy("gram").agg(
             F.sum(F.when(F.col("allow"), F.col("n")).otherwise(0)).alias("yes"),
             F.sum(F.when(~F.col("allow"), F.col("n")).otherwise(0)).alias("no"),
         ), "url-grams")
-    parts = grams(texts.where(F.length("text") > 0).select("text", F.xxhash64("text").alias("id")), F.col("text")).select("id", "gram")
+    parts = grams(texts.select("text", F.xxhash64("text").alias("id")), "text")
     means = parts.join(log_ratios(counts), "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
     scored = written(
         texts.withColumn("id", F.xxhash64("text")).join(means, "id", "left")
