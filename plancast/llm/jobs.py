@@ -145,8 +145,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, folder, "pages")
-    model = main_text.train(main_text.sample_words(pages))
-    return main_text.extract(pages, model).select(
+    return main_text.extract(pages, main_text.train()).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
 

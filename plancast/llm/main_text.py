@@ -21,37 +21,63 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plancast.llm.columns import with_batch_columns
-from plancast.llm.html_blocks import Block, blocks
+from plancast.llm.html_blocks import Block, Place, blocks, nested
 
 PATH, WORDS, HIDDEN = 128, 32, 16
 INPUTS = PATH + WORDS + 4
 #: Pages composed for training, and passes over them.
 TRAINING_PAGES, EPOCHS = 1_200, 14
-#: Page texts that training draws its words from.
-SAMPLE_PAGES = 200
+#: Words that training pages are written with.  Only their hashes count, and these meet every place of a word vector.
+FILLER = [f"word{i}" for i in range(1000)]
 
 
-@functools.lru_cache(maxsize=100_000)
-def path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Hashed names of the elements around a block and the first letters of their classes."""
+@functools.lru_cache(maxsize=20_000)
+def names_vector(names: str) -> np.ndarray:
+    """Hashed name of an element, its classes and their first letters."""
     v = np.zeros(PATH, np.float32)
-    for depth, names in enumerate(reversed(path)):
-        element, *own = re.findall(r"[a-z]+|\d+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()) or ["?"]
-        for key in {f"<{element}", *(w for w in own), *(w[:5] + "~" for w in own)}:
-            digest = zlib.crc32(key.encode())
-            v[digest % PATH] += (1 if digest & 1 << 20 else -1) * (1.0 if depth < 3 else 0.7)
+    element, *own = re.findall(r"[a-z]+|\d+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()) or ["?"]
+    for key in {f"<{element}", *own, *(w[:5] + "~" for w in own)}:
+        digest = zlib.crc32(key.encode())
+        v[digest % PATH] += 1 if digest & 1 << 20 else -1
     return v
 
 
+def path_vector(place: Place | None) -> np.ndarray:
+    """Sum over all elements around a block, where the innermost three weigh more.
+
+    A place keeps its sum, so each element is added once for all blocks inside it.
+    """
+    fresh, near, at = [], np.zeros(PATH, np.float32), place
+    while at and at.total is None:
+        fresh.append(at)
+        at = at.around
+    total = at.total if at else near
+    for p in reversed(fresh):
+        total = p.total = total + names_vector(p.names)
+    for _ in range(3):
+        if place:
+            near = near + names_vector(place.names)
+            place = place.around
+    return 0.7 * total + 0.3 * near
+
+
+def word_vectors(texts: list[str]) -> np.ndarray:
+    """For each text the hashes of all its words, over their number."""
+    words = [t.lower().encode(errors="replace").split() for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    digests = np.fromiter((zlib.crc32(w) for own in words for w in own), np.int64, sizes.sum())
+    places = np.repeat(np.arange(len(texts)), sizes) * WORDS + digests % WORDS
+    sums = np.bincount(places, np.where(digests & 1 << 20, 1, -1), len(texts) * WORDS)
+    return sums.reshape(-1, WORDS) / (sizes[:, None] + 4)
+
+
 def vectors(page: list[Block]) -> np.ndarray:
-    """One row per block: path, hashed first words, length, links and place in the page."""
+    """One row per block: path, hashed words, length, links and place in the page."""
     x = np.zeros((len(page), INPUTS), np.float32)
+    if page:
+        x[:, PATH : PATH + WORDS] = word_vectors([b.text for b in page])
     for i, b in enumerate(page):
-        x[i, :PATH] = path_vector(b.path)
-        words = b.text[:200].lower().split()[:20]
-        for w in words:
-            digest = zlib.crc32(w.encode())
-            x[i, PATH + digest % WORDS] += (1 if digest & 1 << 20 else -1) / (len(words) + 4)
+        x[i, :PATH] = path_vector(b.place)
         x[i, -4:] = np.log1p(len(b.text)) / 5 - 0.5, b.links, i / len(page), b.text[-1:] in ".!?"
     return x
 
@@ -138,7 +164,8 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 #: Containers of main text and of the rest, as pages commonly name them; layouts for training are composed of these.
 MAIN = """article|main|div class=content|div id=main-content|div class=article-body|div class=post-content|section class=story
-div class=entry-content|div id=article|div class=text|section|div class=story-body|td class=content""".replace("\n", "|").split("|")
+div class=entry-content|div id=article|div class=text|section|div class=story-body|td class=content
+div class=post|div class=entry|div id=main|div class=page-content|div class=blog-post|div class=body|div id=story|div|div""".replace("\n", "|").split("|")
 AROUND = """nav|nav class=main-menu|div class=menu|ul class=navigation|div id=navbar|header|div class=header|div id=top-bar|div class=breadcrumbs
 footer|div class=footer|div id=site-footer|div class=copyright|aside|aside class=sidebar|div class=sidebar|div id=right-column|div class=widget
 div class=ad|div class=advert|div class=ads|div class=advertisement|div class=banner|div class=sponsored|div class=promo|div class=promotion
@@ -160,7 +187,7 @@ def compose(words: list[str], rng: random.Random) -> tuple[list[Block], list[int
         return " ".join(rng.choice(words) for _ in range(int(low * (high / low) ** rng.random()))) + rng.choice(["", "."])
 
     def put(path: tuple[str, ...], main: int, text: str, links: float = 0.0) -> None:
-        page.append(Block(text, tuple(p.replace("class=", "").replace("id=", "").replace("role=", "") for p in path), links))
+        page.append(Block(text, nested(p.replace("class=", "").replace("id=", "").replace("role=", "") for p in path), links))
         labels.append(main)
 
     def rest(path: tuple[str, ...]) -> None:
@@ -187,10 +214,9 @@ def compose(words: list[str], rng: random.Random) -> tuple[list[Block], list[int
     return page, labels
 
 
-def train(words: list[str], seed: int = 0) -> Labeller:
-    """Learn from composed pages by Adam, with steps that shrink."""
+def train(words: list[str] = FILLER, seed: int = 0) -> Labeller:
+    """Learn from pages composed of ``words`` by Adam, with steps that shrink; the same seed gives the same model."""
     rng, noise = random.Random(seed), np.random.default_rng(seed)
-    words = words or ["text"]
     made = sorted((compose(words, rng) for _ in range(TRAINING_PAGES)), key=lambda made: len(made[0]))
     made = [(vectors(page), np.array(labels, np.float32)) for page, labels in made if page]
     shape = lambda *s: (noise.standard_normal(s) * 0.1).astype(np.float32)
@@ -218,12 +244,6 @@ def train(words: list[str], seed: int = 0) -> Labeller:
     return model
 
 
-def sample_words(pages: DataFrame, html: str = "html") -> list[str]:
-    """Words of at most SAMPLE_PAGES pages, for training pages to be written with."""
-    rows = pages.where(F.col(html).isNotNull()).select(F.substring(html, 1, 5_000).alias("t")).limit(SAMPLE_PAGES).toArrow()
-    return sorted({w for t in rows["t"].to_pylist() for b in blocks(t) for w in b.text.split()})
-
-
 def extract(df: DataFrame, model: Labeller, html: str = "html", out: str = "main_text") -> DataFrame:
     """``df`` with the main text of the whole of column ``html``: its main blocks, joined by spaces.
 

@@ -1,9 +1,12 @@
 """Nearest neighbours against brute force, and main text of pages that the labeller has not seen."""
 
+import time
+
 import numpy as np
 import pytest
 
 from plancast.llm import main_text, nearest
+from plancast.llm.html_blocks import blocks
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
@@ -62,7 +65,7 @@ def test_few_equal_and_no_vectors(spark):
 
 @pytest.fixture(scope="module")
 def labeller():
-    return main_text.train([f"word{i}" for i in range(300)])
+    return main_text.train()
 
 
 def test_main_text_of_a_page(spark, labeller):
@@ -81,3 +84,39 @@ def test_main_text_of_a_page(spark, labeller):
     assert {r.main_text for r in found if r.page_id == 1} == {expected}
     assert {r.main_text for r in found if r.page_id in (2, 3, 5)} == {""}
     assert main_text.extract(df.where("page_id < 0"), labeller).count() == 0
+
+
+# Made-up pages in layouts of different kinds; text in capitals is no main text.
+STORY = ["Rain stops the harvest", "Farmers in the valley waited a third week for dry fields.", "The mill has grain for ten days, its owner said on Monday."]
+LAYOUTS = {
+    "blog": """<body><div id="header"><a href="/">MY BLOG</a></div><div class="post"><h2>{0}</h2><p>{1}<p>{2}</div>
+        <div id="comments"><ol><li><p>FIRST! AND I HAVE MUCH MORE TO SAY ABOUT RAIN.</p></li><li><p>SO DO I</p></li></ol></div></body>""",
+    "news": """<body><header><nav><a href=/a>POLITICS</a> <a href=/b>SPORT</a></nav></header><div class="cookie-banner"><p>WE USE COOKIES.</p><button>OK</button></div>
+        <main><article class="story"><h1>{0}</h1><p>{1}</p><div class="advertisement"><p>BUY A NEW CAR TODAY.</p></div><p>{2}</p></article></main>
+        <aside><h3>MOST READ</h3><ul><li><a href=/c>A DOG BITES</a></li></ul></aside><footer><p>ALL RIGHTS RESERVED</p></footer></body>""",
+    "search": """<body><form action=/s><label>SEARCH</label><input name=q></form><section class="article-text"><h1>{0}</h1><p>{1}</p><p>{2}</p></section>
+        <form class="newsletter"><p>GET OUR LETTER EVERY WEEK</p></form></body>""",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_in_several_layouts(labeller, layout):
+    page = blocks(LAYOUTS[layout].format(*STORY))
+    assert [b.text for b, keep in zip(page, labeller.label([main_text.vectors(page)])[0]) if keep] == STORY
+
+
+def test_words_far_into_a_block_count():
+    a, b = (blocks(f"<p>{'same ' * 500}{last}</p>") for last in ("one", "two"))
+    assert (main_text.vectors(a) != main_text.vectors(b)).any()
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", '<p x=">"', "<!", "<!--", "<div>x", "<div>x</b>", "</p", "<", "&"])
+def test_long_broken_pages_take_seconds(piece):
+    start = time.monotonic()
+    main_text.vectors(blocks(piece * (1_000_000 // len(piece))))
+    assert time.monotonic() - start < 30
+
+
+def test_quotes_and_cut_off_tags():
+    texts = lambda page: [b.text for b in blocks(page)]
+    assert texts("<p title='a > b'>one<p class=it's>don't<p>two<p title=\"cut") == ["one", "don't", "two"]
