@@ -87,6 +87,23 @@ def marker_position(lon: Column | str, lat: Column | str) -> Column:
     )
 
 
+def longitude_fraction(lon: Column | str) -> Column:
+    """How far east a longitude lies on a web map of the world, from 0 to 1."""
+    return (_col(lon) + 180) / 360
+
+
+def latitude_fraction(lat: Column | str) -> Column:
+    """How far south a latitude lies on a square web map (Mercator); below 0 or above 1 near the poles."""
+    la = _col(lat)
+    north = F.asinh(F.tan(F.radians(F.abs(la)))) * F.signum(la)
+    return (1 - north / F.pi()) / 2
+
+
+def map_tile(fraction: Column, zoom: int) -> Column:
+    """Number of the tile that a place falls in at ``zoom``, where 2^zoom tiles span the map."""
+    return F.least(F.greatest(F.floor(fraction * 2**zoom), F.lit(0)), F.lit(2**zoom - 1)).cast("int")
+
+
 def series_region(series: Column | str) -> Column:
     """Region name of a forecast series key.
 

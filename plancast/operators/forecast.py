@@ -309,6 +309,36 @@ def forecast_predict(model: DataFrame, periods: int, level: float = DEFAULT_LEVE
     return predict_at(steps.withColumn("t", F.col("last_t") + F.col("k")), F.col("t"), level, keys)
 
 
+def forecast_total(model: DataFrame, last: Column, level: float = DEFAULT_LEVEL) -> DataFrame:
+    """The sum of each series' forecasts from the month after its history to month
+    number ``last``, at most twelve months, with bounds of the sum.
+
+    Errors of single months partly cancel, so the bounds lie closer together than
+    the sums of the monthly bounds.  Without such months the sum is exactly 0.
+    """
+    first = F.col("last_t") + 1
+    ahead = F.when(last >= first, F.sequence(first, last.cast("int"))).otherwise(F.array().cast("array<int>"))
+
+    def total(value) -> Column:
+        return F.aggregate("ahead", F.lit(0.0), lambda so_far, t: so_far + value(t))
+
+    def of_season(name: str, t: Column) -> Column:
+        return F.element_at(F.col(name), F.pmod(t, F.lit(SEASONS)) + 1)
+
+    summed = model.withColumn("ahead", ahead).select(
+        "series", "variance", "sxx", F.size("ahead").alias("ahead_months"),
+        total(lambda t: of_season("season_y", t) + F.col("slope") * (t - of_season("season_t", t))).alias("forecast"),
+        total(lambda t: t - of_season("season_t", t)).alias("dt"),
+        # twelve levels err independently, a single one errs alike in every month
+        F.when(F.col("kind") == "seasonal", total(lambda t: 1.0 / of_season("season_n", t)))
+        .otherwise(F.size("ahead") * F.size("ahead") / F.element_at("season_n", 1)).alias("levels"),
+    )
+    months = F.col("ahead_months")
+    spread = F.when(months == 0, F.lit(0.0)).otherwise(
+        F.lit(z_value(level)) * F.sqrt(F.col("variance") * (months + F.col("levels") + F.col("dt") * F.col("dt") / F.col("sxx"))))
+    return summed.select("series", months, "forecast", spread.alias("spread"))
+
+
 def model_summary(model: DataFrame) -> DataFrame:
     return model.select(*MODEL_SUMMARY)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plancast.functions.columns import month_start, month_timestamp, series_region
-from plancast.operators.forecast import month_number, predict_at
-from plancast.operators.revenue import region_filter
+from plancast.functions.columns import month_start, month_timestamp, net_revenue, series_region
+from plancast.operators.forecast import EPOCH_MONTH, forecast_total, month_number, predict_at
+from plancast.operators.revenue import is_actual, region_filter
 
 OUTLOOK_COLUMNS = [
     "region", "month", "target_revenue", "actual_revenue", "forecast", "lower_bound", "upper_bound",
@@ -252,6 +252,37 @@ FROM timeline t LEFT JOIN monthly_sales p ON p.region = t.region AND CAST(p.mont
 
 # Each region's four forecast months: 1 to 4 months after its last month
 # with actuals.
+def year_outlook(sales: DataFrame, model: DataFrame, targets: DataFrame, year: int) -> DataFrame:
+    """One row per region with actual revenue in ``year``: the year's actual and
+    forecast revenue, their sum with bounds, and the targets of the same months.
+
+    Forecast months follow the region's last actual month; earlier gaps count
+    nowhere.  Actual months take the targets loaded with the sales, forecast months those of ``targets``.
+    """
+    first, last = year * 12 - EPOCH_MONTH, year * 12 - EPOCH_MONTH + 11
+    month = month_number("month")
+    actual = sales.where(is_actual() & F.col("region").isNotNull() & month.between(first, last)).groupBy("region").agg(
+        F.count_distinct(month).cast("int").alias("actual_months"),
+        F.sum(net_revenue("gross_sale", "sales_cost")).cast("decimal(29,2)").alias("actual"),
+        F.sum("target_revenue").cast("decimal(28,2)").alias("actual_target"),
+    )
+    ahead = forecast_total(model, F.lit(last)).withColumnRenamed("series", "region")
+    planned = (
+        targets.where(month.between(first, last)).groupBy("region", month.alias("t")).agg(F.sum("target_revenue").alias("target"))
+        .join(model.select(F.col("series").alias("region"), "last_t"), "region").where(F.col("t") > F.col("last_t"))
+        .groupBy("region").agg(F.sum("target").cast("decimal(28,2)").alias("planned_target"))
+    )
+    rows = actual.join(ahead, "region").join(planned, "region", "left")
+    projected = F.col("actual").cast("double") + F.col("forecast")
+    either = F.coalesce("actual_target", "planned_target")
+    both = F.col("actual_target") + F.col("planned_target")
+    return rows.select(
+        "region", "actual_months", "actual", F.col("ahead_months").alias("forecast_months"), "forecast",
+        projected.alias("projected"), (projected - F.col("spread")).alias("lower_bound"), (projected + F.col("spread")).alias("upper_bound"),
+        F.coalesce(both, either).cast("decimal(28,2)").alias("target"),
+    )
+
+
 _FORECAST_MONTHS_SQL = """
 forecast_months AS (
   SELECT l.region, CAST(l.last_month + to_months(CAST(k.range AS INTEGER)) AS TIMESTAMP) AS month

@@ -13,10 +13,15 @@ not end up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plancast.functions.columns import (
+    latitude_fraction,
+    longitude_fraction,
+    map_tile,
     marker_position,
     marker_radius,
     share_of_total,
@@ -214,6 +219,26 @@ def store_map(stores: DataFrame, region_totals: DataFrame, region: str | None =
     )
 
 
+def store_map_tiles(allocated: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Stores, revenue and mean position per region and map tile at each zoom level.
+
+    Stores are summed once into the tiles of the deepest level; tiles of the
+    others add those up, so a region with many stores is not read once per level.
+    Stores without a position on the map are left out.
+    """
+    deepest = max(zooms)
+    placed = allocated.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    finest = placed.groupBy(
+        "region", map_tile(longitude_fraction("lon"), deepest).alias("x"), map_tile(latitude_fraction("lat"), deepest).alias("y")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+    levels = finest.withColumn("zoom", F.explode(F.array(*[F.lit(int(z)) for z in sorted(set(zooms))])))
+    up = F.lit(deepest) - F.col("zoom")
+    tile = lambda c: F.call_function("shiftright", F.col(c), up)
+    return levels.groupBy("region", "zoom", tile("x").alias("tile_x"), tile("y").alias("tile_y")).agg(
+        F.sum("n").alias("stores"), F.sum("revenue").alias("revenue"),
+        (F.sum("lat") / F.sum("n")).alias("lat"), (F.sum("lon") / F.sum("n")).alias("lon"))
+
+
 def store_monthly_allocation(stores: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
     """Each store row times each month of its region: revenue = pct x that
     month's regional net revenue, unrounded.
@@ -285,3 +310,18 @@ SELECT a.region, a.store_id, a.store_name, a.lat, a.lon, a.revenue,
   a.revenue * (3000.0 / (CAST(v.map_zoom AS DOUBLE) * v.map_zoom)) AS radius
 FROM allocated a LEFT JOIN views v ON a.region = v.region
 """
+
+# Map tiles at zoom levels 1 to 12.
+STORE_MAP_TILES_SQL = f"""
+WITH {_ALLOCATED_SQL},
+placed AS (
+  SELECT *, (lon + 180) / 360 AS x,
+    CASE WHEN abs(lat) = 90 THEN (90 - lat) / 180 ELSE (1 - asinh(tan(radians(lat))) / pi()) / 2 END AS y
+  FROM allocated WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+)
+SELECT region, CAST(z.range AS INTEGER) AS zoom,
+  CAST(least(greatest(floor(x * pow(2, z.range)), 0), pow(2, z.range) - 1) AS INTEGER) AS tile_x,
+  CAST(least(greatest(floor(y * pow(2, z.range)), 0), pow(2, z.range) - 1) AS INTEGER) AS tile_y,
+  COUNT(*) AS stores, SUM(revenue) AS revenue, AVG(lat) AS lat, AVG(lon) AS lon
+FROM placed, range(1, 13) z GROUP BY ALL
+"""

@@ -154,6 +154,27 @@ def overlaid(targets: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.select(*TARGET_COLUMNS).unionByName(upserts)
 
 
+def target_history(seeded: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every target that a region and month has had, with its save and how long it held.
+
+    ``seeded`` rows come from no save.  The next accepted edit of the same region
+    and month ends a value, also when it sets the same figure; a value that holds
+    has no end.  ``accepted`` is read twice.
+    """
+    by_time = Window.partitionBy("region", "month").orderBy("saved_at", "save_id")
+    edits = accepted.select(
+        "region", "month", "target_revenue", "save_id", "editor", F.col("saved_at").alias("valid_from"), "op",
+        F.lead("saved_at").over(by_time).alias("valid_to"), F.lead("save_id").over(by_time).alias("ended_by"),
+    )
+    first = accepted.groupBy("region", "month").agg(F.min(F.struct("saved_at", "save_id")).alias("end"))
+    seeds = seeded.join(first, ["region", "month"], "left").select(
+        *TARGET_COLUMNS, F.lit(None).cast("bigint").alias("save_id"), F.lit(None).cast("string").alias("editor"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.col("end.saved_at").alias("valid_to"), F.col("end.save_id").alias("ended_by"),
+    )
+    return seeds.unionByName(edits.where(F.col("op") == F.lit(UPSERT)).drop("op"))
+
+
 def apply_save(targets: DataFrame, edits: DataFrame, save_id: int) -> DataFrame:
     """The resulting target rows of one save's region; no rows when the save
     is rejected (or unknown)."""
@@ -325,6 +346,23 @@ UNION ALL
 SELECT region, month, target_revenue FROM winners WHERE op = 'upsert'
 """
 
+TARGET_HISTORY_SQL = f"""
+WITH {SAVE_VERDICTS_SQL},
+seed AS ({SEED_TARGETS_SQL}),
+valid AS (SELECT edits.* FROM edits JOIN verdicts USING (save_id) WHERE verdicts.reason IS NULL)
+SELECT s.region, s.month, s.target_revenue, NULL AS save_id, NULL AS editor, NULL AS valid_from,
+  f.valid_to, f.ended_by
+FROM seed s LEFT JOIN (
+  SELECT region, month, MIN(saved_at) AS valid_to, arg_min(save_id, (saved_at, save_id)) AS ended_by
+  FROM valid GROUP BY region, month
+) f ON f.region = s.region AND f.month = s.month
+UNION ALL
+SELECT region, month, target_revenue, save_id, editor, saved_at, valid_to, ended_by FROM (
+  SELECT *, lead(saved_at) OVER w AS valid_to, lead(save_id) OVER w AS ended_by
+  FROM valid WINDOW w AS (PARTITION BY region, month ORDER BY saved_at, save_id)
+) WHERE op = 'upsert'
+"""
+
 EDITED_VS_SEEDED_TARGETS_SQL = f"""
 WITH seeded AS (
   SELECT region, month, COUNT(*) AS n, CAST(SUM(target_revenue) AS DECIMAL(28,2)) AS total

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.operators import forecast as fc
-from plancast.operators import outlook
+from plancast.operators import outlook, suspects
 from plancast.operators import revenue as ops
 from plancast.sources import models, tables
 from plancast.session import work_root
@@ -107,6 +107,12 @@ def backtest_coverage(
     return fc.backtest_coverage(fc.rolling_origin_backtest(monthly, origins, steps))
 
 
+def suspect_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every actual month beside what the rest of its region's history lets one expect,
+    with those marked that are probably wrong and would mislead the forecast."""
+    return suspects.suspect_months(fc.monthly_observations(fc.observations(revenue(spark, folder))))
+
+
 def series_key(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.decode_series(tables.host_forecasts(spark, folder))
 

@@ -3,6 +3,8 @@ table, and the store map."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plancast.operators import revenue as ops
@@ -65,6 +67,11 @@ def store_map(spark: SparkSession, folder: str, region: str | None = None) -> Da
     return store_map_of(tables.store_shares(spark, folder), tables.monthly_sales(spark, folder), region)
 
 
+def store_map_tiles(spark: SparkSession, folder: str, zooms: Sequence[int] = range(1, 13)) -> DataFrame:
+    """Allocated stores summed per map tile, for maps of more stores than can be drawn."""
+    return st.store_map_tiles(_allocated(spark, folder), zooms)
+
+
 def store_monthly_allocation(spark: SparkSession, folder: str) -> DataFrame:
     sales = tables.monthly_sales(spark, folder)
     monthly = ops.monthly_region_revenue(ops.revenue_view(sales))
@@ -77,6 +84,12 @@ def dated_store_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return share_history.dated_allocation(tables.store_share_history(spark, folder), monthly)
 
 
+def revenue_on_current_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's monthly revenue as if stores had always belonged to their present region."""
+    monthly = ops.monthly_region_revenue(ops.revenue_view(tables.monthly_sales(spark, folder)))
+    return share_history.revenue_on_current_regions(tables.store_share_history(spark, folder), monthly)
+
+
 def stale_store_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Stores whose latest store file is older than their region's latest sales file."""
     lines = tables.all_landing_lines(spark, folder)

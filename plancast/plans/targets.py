@@ -152,6 +152,22 @@ def edited_vs_seeded_targets(spark: SparkSession, folder: str) -> DataFrame:
     return tg.edited_vs_seeded(tg.seed_rows(sales), current_targets(sales, edits))
 
 
+def target_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every target of each region and month, seeded or saved, with its editor and the
+    time it held, so that the targets of any day can be read from it."""
+    rows = stored(tg.distinct_edits(tables.target_edits(spark, folder)), "edits")
+    accepted = stored(tg.accepted_edits(rows), "accepted-edits")
+    return tg.target_history(tg.seed_rows(tables.monthly_sales(spark, folder)), accepted)
+
+
+def year_outlook(spark: SparkSession, folder: str, year: int = 2026, model: DataFrame | None = None) -> DataFrame:
+    """Each region's revenue of a whole year, actual months plus forecast months,
+    beside the year's targets as planners last saved them.  With a stored ``model`` nothing is fitted."""
+    sales, edits = tables.monthly_sales(spark, folder), tables.target_edits(spark, folder)
+    model = fc.forecast_fit(fc.observations(ops.revenue_view(sales))) if model is None else model
+    return outlook.year_outlook(sales, model, current_targets(sales, edits), year)
+
+
 def forecast_vs_target(spark: SparkSession, folder: str, h: int = DEFAULT_HORIZON) -> DataFrame:
     sales = tables.monthly_sales(spark, folder)
     forecast = fc.forecast_predict(fc.forecast_fit(fc.observations(ops.revenue_view(sales))), h)
