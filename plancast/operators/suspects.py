@@ -29,7 +29,8 @@ def suspect_months(monthly: DataFrame, width: float = 3.0, least: float = 0.01)
     """One row per series and month of ``monthly_observations``: its mean revenue,
     what the other months let one expect, bounds, and whether it lies outside.
 
-    The expectation stays within the range of the other months.  The bounds lie
+    A trend carries the expectation beyond the range of the other months by that
+    range's width at most, however far away they are.  The bounds lie
     ``width`` standard errors away, and at least the share ``least`` of the
     expectation.  Several wrong months in one series widen them.  A series needs
     three other months for bounds and one for an expectation.
@@ -70,7 +71,8 @@ def suspect_months(monthly: DataFrame, width: float = 3.0, least: float = 0.01)
     ).withColumn("slope", F.when(trend, F.col("xy") / F.col("xx")).otherwise(F.lit(0.0)))
     free = F.nullif(F.col("all_n") - F.col("levels") - F.when(trend, 1).otherwise(0), F.lit(0.0))
     error = F.sqrt(F.greatest(F.lit(0.0), F.col("yy") - F.col("slope") * F.col("xy")) / free * (1 + 1 / F.col("n")))
-    expected = F.greatest("low", F.least("high", F.col("mean_y") + F.col("slope") * (x - F.col("mean_x"))))
+    room = F.col("high") - F.col("low")
+    expected = F.greatest(F.col("low") - room, F.least(F.col("high") + room, F.col("mean_y") + F.col("slope") * (x - F.col("mean_x"))))
     spread = F.when(F.col("all_n") >= 3, F.greatest(width * error, least * F.abs("expected")))
     lower, upper = F.col("expected") - F.col("spread"), F.col("expected") + F.col("spread")
     return fitted.withColumn("expected", expected).withColumn("spread", spread).select(

@@ -117,7 +117,7 @@ def expected_without(ts, ys, i):
     trend = [1] if len(t) >= 12 else []
     design = lambda t: np.column_stack([*[(t % 12 == s) if season else np.ones(len(t)) for s in levels], *[k * t for k in trend]]).astype(float)
     fit = np.linalg.lstsq(design(t), y, rcond=None)[0]
-    return float(np.clip(design(ts[i : i + 1]) @ fit, y.min(), y.max())[0])
+    return float(np.clip(design(ts[i : i + 1]) @ fit, 2 * y.min() - y.max(), 2 * y.max() - y.min())[0])
 
 
 def test_suspect_months(spark):
