@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.operators import forecast as fc
-from plancast.operators import outlook, suspects
+from plancast.operators import method_choice, outlook, suspects
 from plancast.operators import revenue as ops
 from plancast.sources import models, tables
-from plancast.session import work_root
+from plancast.session import job_folder, stored, work_root
 
 DEFAULT_HORIZON = 4
 DEFAULT_MODEL = "revenue_forecast"
@@ -107,6 +107,23 @@ def backtest_coverage(
     return fc.backtest_coverage(fc.rolling_origin_backtest(monthly, origins, steps))
 
 
+def forecast_method_choice(
+    spark: SparkSession, folder: str, h: int = DEFAULT_HORIZON, name: str = "chosen_forecast", path: str | None = None
+) -> DataFrame:
+    """The method that would have predicted each region's recent months best.
+
+    Its model, fitted on the whole history, is stored under ``name``, and its
+    forecast of the next ``h`` months is written to ``path`` (default: the
+    application's ``chosen_forecasts``)."""
+    monthly = stored(fc.monthly_observations(fc.observations(revenue(spark, folder))), "monthly-observations")
+    model = stored(fc.fit_monthly(monthly), "fitted")
+    choice = stored(method_choice.method_choice(model, method_choice.past_predictions(monthly, h)), "method-choice")
+    models.save_model(method_choice.chosen_model(model, monthly, choice), work_root(spark), name)
+    forecast = fc.forecast_predict(models.load_model(spark, work_root(spark), name), h)
+    forecast.write.mode("overwrite").parquet(path or job_folder(spark, "chosen_forecasts"))
+    return choice.select("series", "scored_months", "method", "best_mae", "fit_mae", "last_year_mae")
+
+
 def suspect_actuals(spark: SparkSession, folder: str) -> DataFrame:
     """Every actual month beside what the rest of its region's history lets one expect,
     with those marked that are probably wrong and would mislead the forecast."""
