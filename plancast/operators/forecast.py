@@ -129,9 +129,9 @@ def fit_monthly(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return fit_seasons(seasons, keys)
 
 
-def fits_before(monthly: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+def fits_before(monthly: DataFrame, cutoffs: Sequence[int] | Column) -> DataFrame:
     """One model per series and cut-off (a month number, as ``cutoff``), fitted on
-    the months before it only.
+    the months before it only.  ``cutoffs`` may be an array column, with each series' own.
 
     History is not copied for each cut-off: running sums per series and season
     hold the sums of every prefix, and a cut-off takes those of the last month
@@ -140,8 +140,9 @@ def fits_before(monthly: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """
     season = F.pmod(F.col("t"), F.lit(SEASONS))
     from_first = Window.partitionBy("series").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = cutoffs if isinstance(cutoffs, Column) else F.array(*[F.lit(int(c)) for c in cutoffs])
     centred = monthly.select(
-        "series", "t", "n", "m2", season.alias("season"),
+        "series", "t", "n", "m2", season.alias("season"), wanted.cast("array<int>").alias("wanted"),
         F.first("t").over(from_first).cast("double").alias("ref_t"),
         F.first(F.col("sy") / F.col("n")).over(from_first).alias("ref_y"),
         (F.col("sy") / F.col("n")).alias("y"),
@@ -151,7 +152,7 @@ def fits_before(monthly: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     n, u, v = F.col("n").cast("double"), F.col("u"), F.col("v")
     sums = {"n": n, "st": n * u, "sy": n * v, "stt": n * u * u, "sty": n * u * v, "syy": F.col("m2") + n * v * v}
     running = centred.select(
-        "series", "season", "t", "ref_t", "ref_y",
+        "series", "season", "t", "ref_t", "ref_y", "wanted",
         *[F.sum(c).over(so_far).alias(name) for name, c in sums.items()],
         F.count(F.lit(1)).over(so_far).alias("months"),
         F.first("t").over(so_far).alias("first_t"),
@@ -159,7 +160,7 @@ def fits_before(monthly: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         F.lead("t").over(by_month).alias("next_t"),
     )
     ends_here = F.filter(
-        F.array(*[F.lit(int(c)) for c in cutoffs]).cast("array<int>"),
+        "wanted",
         lambda c: (c > F.col("t")) & (F.col("next_t").isNull() | (c <= F.col("next_t"))),
     )
     return fit_seasons(running.withColumn("cutoff", F.explode(ends_here)), ["cutoff"])

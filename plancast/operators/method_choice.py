@@ -36,9 +36,9 @@ def past_predictions(monthly: DataFrame, h: int) -> DataFrame:
     newest_first = Window.partitionBy("series").orderBy(F.col("t").desc())
     scored = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= SCORED).drop("age", "known")
     scored = scored.withColumn("cutoff", F.col("t") + F.lit(1 - h))
-    # one number per calendar month that any series is scored in
-    cutoffs = [r[0] for r in scored.select("cutoff").distinct().collect()]
-    fitted = predict_at(fits_before(monthly, cutoffs).join(scored.select("series", "cutoff", "t"), ["series", "cutoff"]), F.col("t"))
+    own_cutoffs = scored.groupBy("series").agg(F.collect_list("cutoff").alias("cutoffs"))
+    fits = fits_before(monthly.join(own_cutoffs, "series"), F.col("cutoffs"))
+    fitted = predict_at(fits.withColumn("t", F.col("cutoff") + F.lit(h - 1)), F.col("t"))
     return scored.drop("cutoff").join(
         fitted.select("series", month_number("ts").alias("t"), F.col("forecast").alias("fit")), ["series", "t"])
 
