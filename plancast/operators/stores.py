@@ -31,8 +31,13 @@ from plancast.functions.columns import (
     zoom_step,
 )
 from plancast.operators.revenue import region_filter
+from plancast.session import stored
 
 STORE_REVENUE_COLUMNS = ["region", "store_id", "store_name", "lat", "lon", "pct", "revenue"]
+# Stores whose map tiles one task sums at all zoom levels.
+STORES_PER_TASK = 50_000
+# Zoom levels of map tiles that are summed together; a block has at most 4^6 tiles of the deepest level.
+BLOCK_LEVELS = 6
 
 
 def store_revenue(stores: DataFrame, region_totals: DataFrame, region: str | None = None) -> DataFrame:
@@ -224,19 +229,41 @@ def store_map_tiles(allocated: DataFrame, zooms: Sequence[int]) -> DataFrame:
 
     Stores are summed once into the tiles of the deepest level; tiles of the
     others add those up, so a region with many stores is not read once per level.
-    Stores without a position on the map are left out.
+    The join leaves all stores of a region in one task.  So its rows are written,
+    counted and dealt anew by region and block, a tile ``BLOCK_LEVELS`` further out,
+    in parts of about ``STORES_PER_TASK``.  Levels within a block are summed where they
+    are, and only sums of blocks move on to the others.  Stores without a position on
+    the map are left out.
     """
     deepest = max(zooms)
-    placed = allocated.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-    finest = placed.groupBy(
-        "region", map_tile(longitude_fraction("lon"), deepest).alias("x"), map_tile(latitude_fraction("lat"), deepest).alias("y")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
-    levels = finest.withColumn("zoom", F.explode(F.array(*[F.lit(int(z)) for z in sorted(set(zooms))])))
-    up = F.lit(deepest) - F.col("zoom")
-    tile = lambda c: F.call_function("shiftright", F.col(c), up)
-    return levels.groupBy("region", "zoom", tile("x").alias("tile_x"), tile("y").alias("tile_y")).agg(
-        F.sum("n").alias("stores"), F.sum("revenue").alias("revenue"),
-        (F.sum("lat") / F.sum("n")).alias("lat"), (F.sum("lon") / F.sum("n")).alias("lon"))
+    outer = max(deepest - BLOCK_LEVELS, 0)
+    on_map = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    placed = stored(allocated.where(on_map).select("region", "lat", "lon", "revenue"), "placed-stores")
+    x, y, block = map_tile(longitude_fraction("lon"), deepest), map_tile(latitude_fraction("lat"), deepest), ["region", "block_x", "block_y"]
+    dealt = placed.withColumns({"block_x": F.shiftright(x, deepest - outer), "block_y": F.shiftright(y, deepest - outer)}).repartition(
+        1 + placed.count() // STORES_PER_TASK, *block)
+    # whole amounts add up exactly, so revenue does not depend on the order of the stores
+    revenue = F.col("revenue")
+    rest = F.when(F.abs(revenue) < 2**53, revenue - F.rint(revenue)).otherwise(0.0)
+    sums = [F.sum(c).alias(c) for c in ("n", "whole", "rest", "lat", "lon")]
+    finest = dealt.select(
+        *block, x.alias("x"), y.alias("y"), F.lit(1).alias("n"), F.rint(revenue).alias("whole"), rest.alias("rest"), "lat", "lon",
+    ).groupBy(*block, "x", "y").agg(*sums)
+
+    def summed(tiles: DataFrame, level: int, levels: list[int], *within: str) -> DataFrame:
+        """Tiles of ``level`` added up to those of ``levels``."""
+        tile = lambda c: F.call_function("shiftright", F.col(c), F.lit(level) - F.col("zoom"))
+        each = tiles.withColumn("zoom", F.explode(F.array(*[F.lit(int(z)) for z in levels])))
+        return each.groupBy("region", *within, "zoom", tile("x").alias("tile_x"), tile("y").alias("tile_y")).agg(*sums)
+
+    inner, others = [sorted({z for z in zooms if (z < outer) == out}) for out in (False, True)]
+    found = summed(finest, deepest, inner, "block_x", "block_y").drop("block_x", "block_y")
+    if others:
+        blocks = finest.groupBy(*block).agg(*sums).withColumnsRenamed({"block_x": "x", "block_y": "y"})
+        found = found.unionByName(summed(blocks, outer, others))
+    return found.select(
+        "region", "zoom", "tile_x", "tile_y", F.col("n").alias("stores"), (F.col("whole") + F.col("rest")).alias("revenue"),
+        (F.col("lat") / F.col("n")).alias("lat"), (F.col("lon") / F.col("n")).alias("lon"))
 
 
 def store_monthly_allocation(stores: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
@@ -311,7 +338,7 @@ SELECT a.region, a.store_id, a.store_name, a.lat, a.lon, a.revenue,
 FROM allocated a LEFT JOIN views v ON a.region = v.region
 """
 
-# Map tiles at zoom levels 1 to 12.
+# Map tiles at zoom levels 1 to 12.  Revenue is summed as whole amounts and the rest, so the order of stores does not matter.
 STORE_MAP_TILES_SQL = f"""
 WITH {_ALLOCATED_SQL},
 placed AS (
@@ -322,6 +349,8 @@ placed AS (
 SELECT region, CAST(z.range AS INTEGER) AS zoom,
   CAST(least(greatest(floor(x * pow(2, z.range)), 0), pow(2, z.range) - 1) AS INTEGER) AS tile_x,
   CAST(least(greatest(floor(y * pow(2, z.range)), 0), pow(2, z.range) - 1) AS INTEGER) AS tile_y,
-  COUNT(*) AS stores, SUM(revenue) AS revenue, AVG(lat) AS lat, AVG(lon) AS lon
+  COUNT(*) AS stores,
+  SUM(trunc(revenue)) + SUM(CASE WHEN isfinite(revenue) THEN revenue - trunc(revenue) ELSE 0 END) AS revenue,
+  AVG(lat) AS lat, AVG(lon) AS lon
 FROM placed, range(1, 13) z GROUP BY ALL
 """

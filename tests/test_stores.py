@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,17 @@ def test_colour_is_stable_per_name(spark, small):
     a = {r.store_name: r.colour for r in jobs.store_colour(spark, small).collect()}
     b = {r.store_name: r.colour for r in jobs.store_colour(spark, small).collect()}
     assert a == b and all(c[3] == 140 and all(0 <= x <= 255 for x in c[:3]) for c in a.values())
+
+
+def test_map_tiles_of_one_region_are_summed_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(st, "STORES_PER_TASK", 50)
+    rows = [(i, "W", -60.0 + i % 120, -170.0 + i * 7 % 340, 0.5, 0.1 * i) for i in range(400)]
+    allocated = spark.createDataFrame(rows, "store_id long, region string, lat double, lon double, pct double, revenue double")
+    found = st.store_map_tiles(allocated.repartition(4, "region"), [2, 5, 12])
+    tasks = defaultdict(set)
+    totals = defaultdict(lambda: [0, 0.0])
+    for r in found.withColumn("task", F.spark_partition_id()).collect():
+        tasks[r.zoom].add(r.task)
+        totals[r.zoom] = [totals[r.zoom][0] + r.stores, totals[r.zoom][1] + r.revenue]
+    assert len(tasks[12]) > 1
+    assert {z: (n, round(v, 6)) for z, (n, v) in totals.items()} == dict.fromkeys([2, 5, 12], (400, 7980.0))
