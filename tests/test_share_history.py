@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from plancast.operators import share_history
 from plancast.plans import stores
@@ -31,6 +32,26 @@ def test_rows_end_at_the_next_date_wherever_it_moves_the_store(spark):
         [("W", 1, 1, 50.0)] * 2 + [("W", 1, 2, 100.0)] * 2 + [("S", 1, 5, None)] + [("W", 2, m, 25.0 * m) for m in (2, 3, 4, 5)])
 
 
+def test_one_region_is_spread_over_months_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(share_history, "ROWS_PER_TASK", 10)
+    history = spark.createDataFrame([(i, "W" if i else "S", dt.date(2030, 2, 1), 0.5) for i in range(100)], HISTORY)
+    revenue = [(dt.datetime(2030, m, 1), r, 100.0 * m) for m in (1, 2, 3) for r in ("W", "S")]
+    monthly = spark.createDataFrame(revenue, "month timestamp_ntz, region string, revenue double")
+    # joined by key and not merged again, as for large tables
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = share_history.dated_allocation(history, monthly).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert bag((r.region, r.store_id, r.month.month, r.revenue) for r in found) == bag(
+        ("W" if i else "S", i, m, 50.0 * m) for i in range(100) for m in (2, 3))
+    assert len({r.task for r in found if r.region == "W"}) > 1
+
+
 def extended_in_python(history, statements):
     """Take each store's monthly statements in turn and keep those that say something new."""
     last = {}
